@@ -1,0 +1,30 @@
+"""Saving fitted models with their ordered inputs, and the registry table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+REGISTRY_SCHEMA = T.StructType([
+    T.StructField("scope", T.StringType()), T.StructField("model_type", T.StringType()),
+    T.StructField("features", T.ArrayType(T.StringType())), T.StructField("path", T.StringType()),
+    T.StructField("val_mae", T.DoubleType()), T.StructField("n_train_rows", T.LongType()),
+    T.StructField("n_val_rows", T.LongType()),
+])
+
+
+def save_model(model, root: str, scope: str) -> str:
+    path = f"{root.rstrip('/')}/{scope}"
+    model.write().save(path)
+    return path
+
+
+def registry_table(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    """One row per registered model (a handful of rows: one per scope)."""
+    return spark.createDataFrame([tuple(e[f.name] for f in REGISTRY_SCHEMA.fields) for e in entries],
+                                 REGISTRY_SCHEMA)
+
+
+def write_registry(table: DataFrame, path: str) -> str:
+    table.coalesce(1).write.mode("errorifexists").parquet(path)
+    return path
