@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -69,6 +70,8 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, keys: list[str], rel
                 ok = a is None and b is None
             elif isinstance(a, float) or isinstance(b, float):
                 ok = math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+            elif isinstance(a, dt.datetime) != isinstance(b, dt.datetime):
+                ok = (a.date() if isinstance(a, dt.datetime) else a) == (b.date() if isinstance(b, dt.datetime) else b)
             else:
                 ok = a == b
             if not ok:

@@ -28,7 +28,7 @@ from wearcast.plans import training as TR
 from wearcast.plans.serving import cycle_share_observed, serving_features, serving_inputs
 from wearcast.sources import blend_files as BF
 from wearcast.sources import deployments as DEP
-from wearcast.session import new_work_path, read_table
+from wearcast.session import cut_lineage, new_work_path, read_table
 from wearcast.sources.feed import current_readings
 from wearcast.sources.run_history import parse_run_lines, parse_truth_lines
 from wearcast.sources.stage_tables import LABELLED_SCHEMA, read_stage_table, write_stage_table
@@ -51,6 +51,11 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return PREP.labelled_rows(source_lines(spark, data_dir))
 
 
+def labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows materialised once, for jobs that pass over them several times."""
+    return cut_lineage(labelled(spark, data_dir))
+
+
 def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(spark, data_dir).where(F.col("split") == "train")
 
@@ -74,8 +79,8 @@ def read_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled train and test tables; side outputs are written with the tables."""
     prepared = PREP.prepare_fleets(source_lines(spark, data_dir))
-    PREP.write_prepared(prepared, new_work_path(spark, "prepared"))
-    return prepared.rows
+    rows, _ = PREP.write_prepared(prepared, new_work_path(spark, "prepared"))
+    return rows
 
 
 def label_run_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,32 +293,32 @@ RISK_ANCHOR = dt.date(2027, 1, 1)
 
 def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """First feature stage over labelled train and test rows."""
-    return TR.base_features(labelled(spark, data_dir))
+    return TR.base_features(labelled_table(spark, data_dir))
 
 
 def extra_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second feature stage: cycle powers and long-window statistics."""
-    return TR.extra_features(labelled(spark, data_dir))
+    return TR.extra_features(labelled_table(spark, data_dir))
 
 
 def degradation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third feature stage: mean trend, drift per cycle, unscaled health."""
-    return TR.degradation_features(labelled(spark, data_dir))
+    return TR.degradation_features(labelled_table(spark, data_dir))
 
 
 def pca_health_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourth feature stage: principal-component health index and smoothing."""
-    return TR.pca_health_index(labelled(spark, data_dir))
+    return TR.pca_health_index(labelled_table(spark, data_dir))
 
 
 def advanced_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifth feature stage: health index, smoothing, slope, operating modes."""
-    return TR.advanced_health_features(labelled(spark, data_dir))
+    return TR.advanced_health_features(labelled_table(spark, data_dir))
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table of labelled train and test rows."""
-    return TR.training_features(labelled(spark, data_dir))
+    return TR.training_features(labelled_table(spark, data_dir))
 
 
 def features_standard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators import labels as L
+from wearcast.session import cut_lineage
 from wearcast.sources.run_history import RUN_FILE, TRUTH_FILE, parse_run_lines, parse_truth_lines
 from wearcast.sources.stage_tables import write_stage_table
 
@@ -59,10 +60,16 @@ def labelled_rows(source_lines: DataFrame) -> DataFrame:
     return prepare_fleets(source_lines).rows
 
 
-def write_prepared(prepared: Prepared, path: str) -> dict[str, str]:
-    """Per-fleet train and test tables, combined tables and side outputs under ``path``."""
+def write_prepared(prepared: Prepared, path: str) -> tuple[DataFrame, dict[str, str]]:
+    """Per-fleet train and test tables, combined tables and side outputs under ``path``.
+
+    Returns the materialised labelled rows and the written locations.
+
+    The labelled rows are materialised once in the checkpoint folder, so the
+    four table writes read them instead of re-parsing and re-labelling.
+    """
     out = {}
-    rows = prepared.rows
+    rows = cut_lineage(prepared.rows)
     for split in ("train", "test"):
         part = rows.where(F.col("split") == split)
         out[f"{split}_by_fleet"] = write_stage_table(part, f"{path}/{split}_by_fleet", ["dataset"])
@@ -70,4 +77,4 @@ def write_prepared(prepared: Prepared, path: str) -> dict[str, str]:
     out["rejects"] = write_stage_table(prepared.rejects, f"{path}/rejects")
     out["truth_audit"] = write_stage_table(prepared.audit, f"{path}/truth_audit")
     out["unmatched_units"] = write_stage_table(prepared.unmatched, f"{path}/unmatched_units")
-    return out
+    return rows, out
