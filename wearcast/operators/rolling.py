@@ -71,30 +71,53 @@ def rolling_median(t: Trajectories, x, w: int) -> Column:
     return F.percentile(_x(x), F.lit(0.5)).over(t.last_rows(w))
 
 
-def _counts(t: Trajectories, x, w: int) -> tuple[Column, Column]:
+Counts = tuple[Column, Column]
+
+
+def _counts(t: Trajectories, x, w: int, counts: Counts | None = None) -> Counts:
+    """Rows in the frame and non-NULL values of ``x`` in it (``counts`` if given)."""
+    if counts is not None:
+        return counts
     f = t.last_rows(w)
     return F.count(F.lit(1)).over(f), F.count(_x(x)).over(f)
 
 
-def rolling_skew(t: Trajectories, x, w: int) -> Column:
+def shared_counts(x: str, w: int) -> Counts:
+    """The columns ``frame_counts`` adds for ``x`` and frame ``w``."""
+    return F.col(f"_n_{w}"), F.col(f"_c_{x}_{w}")
+
+
+def frame_counts(t: Trajectories, columns: list[str], windows: list[int]) -> Stage:
+    """Row counts and per-column value counts of each trailing frame, computed once
+    so the NULL guards of several features share them."""
+    stage: Stage = {}
+    for w in windows:
+        f = t.last_rows(w)
+        stage[f"_n_{w}"] = F.count(F.lit(1)).over(f)
+        for c in columns:
+            stage[f"_c_{c}_{w}"] = F.count(F.col(c)).over(f)
+    return stage
+
+
+def rolling_skew(t: Trajectories, x, w: int, counts: Counts | None = None) -> Column:
     """Population skewness m3 / m2^1.5 of the last ``w`` rows.
 
     NULL when the frame holds a NULL or is constant; 0 for a one-row frame.
     """
-    n_rows, n_vals = _counts(t, x, w)
+    n_rows, n_vals = _counts(t, x, w, counts)
     return (F.when(n_vals != n_rows, F.lit(None).cast("double"))
              .when(n_rows == 1, F.lit(0.0))
              .otherwise(F.skewness(_x(x)).over(t.last_rows(w))))
 
 
-def rolling_slope(t: Trajectories, x, w: int) -> Column:
+def rolling_slope(t: Trajectories, x, w: int, counts: Counts | None = None) -> Column:
     """Least-squares slope against row position; 0 below two rows or with a NULL."""
-    n_rows, n_vals = _counts(t, x, w)
+    n_rows, n_vals = _counts(t, x, w, counts)
     slope = F.regr_slope(_x(x), F.col(POS).cast("double")).over(t.last_rows(w))
     return F.when((n_rows >= 2) & (n_vals == n_rows), F.coalesce(slope, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
-def spectral_energy(t: Trajectories, x, w: int = 20) -> Column:
+def spectral_energy(t: Trajectories, x, w: int = 20, counts: Counts | None = None) -> Column:
     """One-sided spectral energy of the de-meaned last ``w`` rows.
 
     By Parseval's theorem the sum of |X_k|^2 for k = 0..floor(n/2) of the
@@ -103,7 +126,7 @@ def spectral_energy(t: Trajectories, x, w: int = 20) -> Column:
     n. 0 below three rows or with a NULL in the frame.
     """
     f = t.last_rows(w)
-    n_rows, n_vals = _counts(t, x, w)
+    n_rows, n_vals = _counts(t, x, w, counts)
     sign = F.when(F.pmod(F.col(POS), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
     alt = F.sum(sign * _x(x)).over(f)
     nd = n_rows.cast("double")
@@ -163,11 +186,11 @@ def ewm_combine(t: Trajectories, num: str, den: str, decay: float) -> Column:
     return F.when(total_den > 0, total_num / total_den)
 
 
-def complete_slope(t: Trajectories, x, w: int, min_rows: int) -> Column:
+def complete_slope(t: Trajectories, x, w: int, min_rows: int, counts: Counts | None = None) -> Column:
     """Least-squares slope over the last ``w`` rows against row position.
 
     NULL when the frame has fewer than ``min_rows`` rows or holds a NULL.
     """
-    n_rows, n_vals = _counts(t, x, w)
+    n_rows, n_vals = _counts(t, x, w, counts)
     slope = F.regr_slope(_x(x), F.col(POS).cast("double")).over(t.last_rows(w))
     return F.when((n_rows >= min_rows) & (n_vals == n_rows), slope)

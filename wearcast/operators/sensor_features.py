@@ -51,7 +51,9 @@ def add_sensor_features(t: Trajectories, sensors: list[str], kinds: list[str],
         stages.append(R.positions(t))
     if ewm:
         stages.append(R.blocks())
-    pre: R.Stage = {}
+    guarded = sorted({w for k in kinds for base, w in [_parse(k)] if base in ("skew", "slope") and w}
+                     | ({20} if "fft20" in kinds else set()))
+    pre: R.Stage = R.frame_counts(t, sensors, guarded) if guarded else {}
     for s in sensors:
         if ewm:
             local = R.ewm_local(t, s, SENSOR_EWM_DECAY)
@@ -65,14 +67,16 @@ def add_sensor_features(t: Trajectories, sensors: list[str], kinds: list[str],
         base, w = _parse(kind)
         for s in sensors:
             name = f"{s}_{kind}"
-            if w is not None:
+            if w is not None and base in ("skew", "slope"):
+                main[name] = WINDOWED[base](t, s, w, R.shared_counts(s, w))
+            elif w is not None:
                 main[name] = WINDOWED[base](t, s, w)
             elif kind == "d1":
                 main[name] = R.first_difference(t, s)
             elif kind == "ewm_03":
                 main[name] = R.ewm_combine(t, f"_en_{s}", f"_ed_{s}", SENSOR_EWM_DECAY)
             elif kind == "fft20":
-                main[name] = R.spectral_energy(t, s, 20)
+                main[name] = R.spectral_energy(t, s, 20, R.shared_counts(s, 20))
             elif kind == "trend50":
                 main[name] = R.lag_change(t, f"_m50_{s}")
             elif kind == "cum_drift":

@@ -51,6 +51,18 @@ def first_col(c: str) -> str:
     return f"_first_{c}"
 
 
+def window_partitions(spark) -> int:
+    """Partitions for the trajectory windows: at least two per core.
+
+    Window stages are CPU-bound per row, not per byte, so the exchange that
+    feeds them is sized by the cluster's cores rather than left to adaptive
+    coalescing by size (which would pack small but heavy inputs into a few
+    tasks).
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
 @dataclass
 class Trajectories:
     """Rows tagged with their chunk, plus the window specs over chunks."""
@@ -113,9 +125,11 @@ def split_trajectories(df: DataFrame, keys: list[str], order: list[str], *,
     sizes = df.groupBy(*keys).count()
     hot = sizes.where(F.col("count") > chunk_rows).select(*keys)
     n_hot = hot.count()
+    n_parts = window_partitions(df.sparkSession)
     if n_hot == 0:
         data = df.withColumn(CHUNK, F.lit(0)).withColumn(LEAD, F.lit(False)).withColumn(HOT, F.lit(False))
-        return Trajectories(data, keys, order, first_of, has_hot=False)
+        # The constant chunk is folded out of the window keys, so partition by the keys alone.
+        return Trajectories(data.repartition(n_parts, *keys), keys, order, first_of, has_hot=False)
 
     hot_keys = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
     normal = null_safe_join(df, hot_keys, keys, "left_anti")
@@ -149,5 +163,5 @@ def split_trajectories(df: DataFrame, keys: list[str], order: list[str], *,
                .withColumn(HOT, F.lit(True))
                .drop("_bkt", "_start", "_pos", "_own"))
     chunked = chunked.withColumn(CHUNK, F.col(CHUNK).cast("int"))
-    data = normal.unionByName(chunked)
+    data = normal.unionByName(chunked).repartition(n_parts, *keys, CHUNK)
     return Trajectories(data, keys, order, first_of, has_hot=True)
