@@ -56,29 +56,37 @@ def _shares() -> list:
     return [share.alias("cycle_norm"), (share ** 2).alias("cycle_norm2"), (share ** 3).alias("cycle_norm3")]
 
 
-def with_pca_health(labelled: DataFrame) -> DataFrame:
-    """HI per row, fitted separately per (split, dataset)."""
-    fit = H.fit_pca(labelled, ["split", "dataset"], KEY_SENSORS)
-    return H.apply_pca(labelled, fit, ["split", "dataset"], "HI", KEY_SENSORS)
+def with_pca_health(labelled: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """HI per row, fitted separately per ``group`` (default (split, dataset))."""
+    group = group or ["split", "dataset"]
+    fit = H.fit_pca(labelled, group, KEY_SENSORS)
+    return H.apply_pca(labelled, fit, group, "HI", KEY_SENSORS)
 
 
-def with_op_modes(labelled: DataFrame) -> DataFrame:
+def with_op_modes(labelled: DataFrame, group: list[str] | None = None) -> DataFrame:
     keyed = labelled.withColumn("op_mode", op_mode_key())
-    return encode_op_mode(keyed, "op_mode", ["split"])
+    return encode_op_mode(keyed, "op_mode", ["split"] if group is None else group)
 
 
 def feature_table(labelled: DataFrame, kinds: list[str], health: bool = False, pca: bool = False,
-                  slope: bool = False, modes: bool = False, **split_options) -> DataFrame:
-    """Labelled rows with the requested per-sensor and health columns (wide form)."""
+                  slope: bool = False, modes: bool = False, keys: list[str] | None = None,
+                  order: list[str] | None = None, pca_group: list[str] | None = None,
+                  mode_group: list[str] | None = None, **split_options) -> DataFrame:
+    """Rows with the requested per-sensor and health columns (wide form).
+
+    Defaults are the labelled run-history trajectories; ``keys``, ``order``
+    and the fitting groups let the same training definitions run over other
+    readings, such as the live feed.
+    """
     df = labelled
     if pca:
-        df = with_pca_health(df)
+        df = with_pca_health(df, pca_group)
     if modes:
-        df = with_op_modes(df)
+        df = with_op_modes(df, mode_group)
     if health:
         df = df.withColumn("health_index", H.health_mean(KEY_SENSORS))
     first_of = SENSORS if "cum_drift" in kinds else ()
-    t = split_trajectories(df, TRAJECTORY, ORDER, first_of=first_of, **split_options)
+    t = split_trajectories(df, keys or TRAJECTORY, order or ORDER, first_of=first_of, **split_options)
     out = add_sensor_features(t, SENSORS, kinds) if kinds else t.data
     stages: list[R.Stage] = []
     if health:

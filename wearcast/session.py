@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[*]", app: str = "wearcast",
                   shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     ``checkpoint_dir`` is only applied when the session has none yet; on a
@@ -17,6 +18,7 @@ def build_session(master: str = "local[*]", app: str = "wearcast",
     """
     spark = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
