@@ -163,7 +163,22 @@ ROUTE_MODEL = (
     "OVER (PARTITION BY request_id ORDER BY pref, deployed_at DESC, deploy_id DESC) AS k FROM c) WHERE k = 1) "
     "SELECT r.request_id, r.fleet_key, b.scope, b.deploy_id FROM r LEFT JOIN b ON r.request_id = b.request_id")
 
+# Valid blend-weight documents: JSON objects whose values are all objects.
+BLEND_DOCUMENTS = (
+    "docs_f AS (SELECT file_id, written_at, body FROM blend_weight_files WHERE json_valid(body) "
+    "AND json_type(body) = 'OBJECT'), docs_v AS (SELECT f.file_id, f.written_at, e.key AS fleet, e.value AS val, "
+    "e.type AS t FROM docs_f f, json_each(f.body) e), docs AS (SELECT file_id, written_at, fleet, "
+    "TRY_CAST(json_extract_string(val, '$.w') AS DOUBLE) AS w, "
+    "TRY_CAST(json_extract_string(val, '$.mae_hold') AS DOUBLE) AS mae_hold FROM docs_v WHERE file_id NOT IN "
+    "(SELECT file_id FROM docs_v WHERE t <> 'OBJECT'))")
+BLEND_WEIGHTS_IO = f"WITH {BLEND_DOCUMENTS} SELECT * FROM docs"
+# Weights of the latest valid document that a dataset name matches exactly.
+FLEET_WEIGHTS = (
+    f"{BLEND_DOCUMENTS}, latest AS (SELECT file_id FROM docs ORDER BY written_at DESC, file_id DESC LIMIT 1), "
+    "fw AS (SELECT fleet AS dataset, w FROM docs WHERE file_id = (SELECT file_id FROM latest) AND w IS NOT NULL)")
+
 ORACLES: dict[str, str] = {
+    "blend_weights_io": BLEND_WEIGHTS_IO,
     "read_telemetry": READ_TELEMETRY,
     "read_truth": READ_TRUTH,
     "prepare_fleets": PREPARE_FLEETS,
