@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearcast.config import FEED_KEYS, KEY_SENSORS, READINGS, SENSORS
+from wearcast.config import FEED_KEYS, KEY_SENSORS, READINGS, SENSORS, SETTINGS
 from wearcast.operators import labels as L
 from wearcast.operators import reports as REP
 from wearcast.operators import splits as SP
@@ -42,9 +42,14 @@ def source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_lines")
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current readings of the live feed (one per fleet, unit, cycle)."""
-    return current_readings(read_table(spark, data_dir, "telemetry_feed"))
+def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current readings of the live feed (one per fleet, unit, cycle).
+
+    ``columns`` names the readings a job needs; Spark does not prune fields
+    inside the latest-message struct, so jobs pass them explicitly.
+    """
+    keep = None if columns is None else ["fleet", "unit", "cycle", *columns]
+    return current_readings(read_table(spark, data_dir, "telemetry_feed"), keep)
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,116 +167,115 @@ def approx_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 5- and 10-row mean of every sensor."""
-    return feed_sensor_features(current(spark, data_dir), ["rm_5", "rm_10"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["rm_5", "rm_10"], SENSORS)
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 5- and 10-row sample deviation of every sensor."""
-    return feed_sensor_features(current(spark, data_dir), ["rs_5", "rs_10"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["rs_5", "rs_10"], SENSORS)
 
 
 def rolling_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 5- and 10-row range of every sensor."""
-    return feed_sensor_features(current(spark, data_dir), ["r_range_5", "r_range_10"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["r_range_5", "r_range_10"], SENSORS)
 
 
 def first_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of every sensor since the previous reading."""
-    return feed_sensor_features(current(spark, data_dir), ["d1"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["d1"], SENSORS)
 
 
 def ewm_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential mean of every sensor over the whole history, decay 0.7."""
-    return feed_sensor_features(current(spark, data_dir), ["ewm_03"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["ewm_03"], SENSORS)
 
 
 def drift_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of every sensor since the engine's first reading (serving)."""
-    return feed_sensor_features(current(spark, data_dir), ["drift_raw"], SENSORS, {"drift_raw": "cum_drift"})
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["drift_raw"], SENSORS, {"drift_raw": "cum_drift"})
 
 
 def rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 20- and 40-row median of every sensor."""
-    return feed_sensor_features(current(spark, data_dir), ["med_20", "med_40"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["med_20", "med_40"], SENSORS)
 
 
 def rolling_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 20- and 40-row population skewness of every sensor."""
-    return feed_sensor_features(current(spark, data_dir), ["skew_20", "skew_40"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["skew_20", "skew_40"], SENSORS)
 
 
 def rolling_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 20- and 40-row slope of every sensor against row position."""
-    return feed_sensor_features(current(spark, data_dir), ["slope_20", "slope_40"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["slope_20", "slope_40"], SENSORS)
 
 
 def spectral_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spectral energy of every sensor's de-meaned last 20 readings."""
-    return feed_sensor_features(current(spark, data_dir), ["fft20"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["fft20"], SENSORS)
 
 
 def mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of every sensor's 50-row trailing mean."""
-    return feed_sensor_features(current(spark, data_dir), ["trend50"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["trend50"], SENSORS)
 
 
 def drift_per_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change since the first reading over cycle + 1 (training)."""
-    return feed_sensor_features(current(spark, data_dir), ["cum_drift"], SENSORS)
+    return feed_sensor_features(current(spark, data_dir, SENSORS), ["cum_drift"], SENSORS)
 
 
 def cycle_norm_observed(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = feed_trajectories(current(spark, data_dir).select(*ROW))
+    t = feed_trajectories(current(spark, data_dir, []))
     df = t.data.withColumn("cycle_norm", cycle_share_observed(t))
     return t.finish(df, [*ROW, "cycle_norm", (F.col("cycle_norm") ** 2).alias("cycle_norm2"),
                          (F.col("cycle_norm") ** 3).alias("cycle_norm3")])
 
 
 def health_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current(spark, data_dir).select(*ROW, health_mean(KEY_SENSORS).alias("health_index"))
+    return current(spark, data_dir, KEY_SENSORS).select(*ROW, health_mean(KEY_SENSORS).alias("health_index"))
 
 
 def health_mean_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FH.health_mean_smooth(current(spark, data_dir))
+    return FH.health_mean_smooth(current(spark, data_dir, KEY_SENSORS))
 
 
 def health_pca(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FH.pca_health(current(spark, data_dir))
+    return FH.pca_health(current(spark, data_dir, KEY_SENSORS))
 
 
 def health_rolling_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FH.pca_health(current(spark, data_dir), smooth=True)
+    return FH.pca_health(current(spark, data_dir, KEY_SENSORS), smooth=True)
 
 
 def health_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FH.pca_health(current(spark, data_dir), smooth=True, slope=True)
+    return FH.pca_health(current(spark, data_dir, KEY_SENSORS), smooth=True, slope=True)
 
 
 def health_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FH.minmax_health(current(spark, data_dir))
+    return FH.minmax_health(current(spark, data_dir, SENSORS))
 
 
 def health_ewm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FH.minmax_health_ewm(current(spark, data_dir))
+    return FH.minmax_health_ewm(current(spark, data_dir, SENSORS))
 
 
 def health_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FH.minmax_health_delta(current(spark, data_dir))
+    return FH.minmax_health_delta(current(spark, data_dir, SENSORS))
 
 
 def op_mode_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current(spark, data_dir).select(*ROW, op_mode_key().alias("op_mode"))
+    return current(spark, data_dir, SETTINGS).select(*ROW, op_mode_key().alias("op_mode"))
 
 
 def op_mode_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyed = current(spark, data_dir).select(*ROW, op_mode_key().alias("op_mode"))
+    keyed = current(spark, data_dir, SETTINGS).select(*ROW, op_mode_key().alias("op_mode"))
     return encode_op_mode(keyed).select(*ROW, "op_mode", "op_mode_id")
 
 
 def serving_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving feature table; also written to the shared folder."""
-    out = serving_features(current(spark, data_dir))
-    return out
+    return serving_features(current(spark, data_dir, READINGS))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +285,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current(spark, data_dir).select(*ROW, "recorded_at", *READINGS)
+    cur = current(spark, data_dir, ["recorded_at", *READINGS])
     cur = cur.withColumn("health_index", health_mean(KEY_SENSORS))
     return REP.unit_drilldown(cur, read_table(spark, data_dir, "score_requests"))
 
@@ -345,7 +349,7 @@ def global_deployment(deployments: DataFrame) -> dict:
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving features arranged as the first global model's input vector."""
     dep = global_deployment(read_table(spark, data_dir, "model_deployments"))
-    wide = serving_inputs(serving_features(current(spark, data_dir)))
+    wide = serving_inputs(serving_features(current(spark, data_dir, READINGS)))
     return wide.select(*ROW, F.lit(dep["deploy_id"]).cast("bigint").alias("deploy_id"),
                        SEL.align_inputs(wide, dep["features"]).alias("x"))
 
