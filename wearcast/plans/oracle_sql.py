@@ -177,7 +177,20 @@ FLEET_WEIGHTS = (
     f"{BLEND_DOCUMENTS}, latest AS (SELECT file_id FROM docs ORDER BY written_at DESC, file_id DESC LIMIT 1), "
     "fw AS (SELECT fleet AS dataset, w FROM docs WHERE file_id = (SELECT file_id FROM latest) AND w IS NOT NULL)")
 
+INGEST_FEED = f"WITH {CURRENT_READINGS} SELECT * FROM current"
+_CLEAN_HEALTH = ("(" + " + ".join(f"coalesce(CASE WHEN isnan({s}) THEN NULL ELSE {s} END, 0)" for s in KEY_SENSORS)
+                 + ") / nullif(" + " + ".join(f"CAST(NOT coalesce(isnan({s}), true) AS INTEGER)" for s in KEY_SENSORS)
+                 + ", 0)")
+STREAM_HOURLY_HEALTH = (
+    "WITH m AS (SELECT DISTINCT ON (reading_id) * FROM telemetry_feed), h AS (SELECT fleet, "
+    "date_trunc('hour', recorded_at) AS window_start, received_at > recorded_at + INTERVAL 6 HOUR AS late, "
+    f"{_CLEAN_HEALTH} AS hi FROM m) SELECT fleet, window_start, count(*) FILTER (WHERE NOT late) AS n_on_time, "
+    "count(*) FILTER (WHERE late) AS n_late, avg(hi) FILTER (WHERE NOT late) AS mean_health FROM h "
+    "GROUP BY fleet, window_start")
+
 ORACLES: dict[str, str] = {
+    "ingest_feed": INGEST_FEED,
+    "stream_hourly_health": STREAM_HOURLY_HEALTH,
     "blend_weights_io": BLEND_WEIGHTS_IO,
     "read_telemetry": READ_TELEMETRY,
     "read_truth": READ_TRUTH,
