@@ -150,7 +150,13 @@ def test_against_brute_force(spark):
 
 def test_pca_health_has_zero_mean_and_top_variance(spark, sf0001):
     from wearcast import jobs as J
-
-    hi = pca_health(J.current(spark, sf0001)).toPandas().dropna(subset=["HI"])
-    for _, g in hi.groupby("fleet", dropna=False):
+    from wearcast.config import KEY_SENSORS
+
+    cur = J.current(spark, sf0001, KEY_SENSORS)
+    hi = pca_health(cur).toPandas()
+    readings = cur.toPandas().merge(hi, on=["fleet", "unit", "cycle"])
+    for _, g in readings.groupby("fleet", dropna=False):
+        g = g.dropna(subset=KEY_SENSORS)
+        top = np.linalg.eigvalsh(np.cov(g[KEY_SENSORS].to_numpy().T, bias=True))[-1]
         assert abs(g["HI"].mean()) < 1e-6 * max(1.0, g["HI"].abs().max())
+        assert math.isclose(float(np.var(g["HI"])), float(top), rel_tol=1e-6)
