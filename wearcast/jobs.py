@@ -65,6 +65,16 @@ def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(spark, data_dir).where(F.col("split") == "train")
 
 
+def persisted(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new stage table and return it read back in its own column order.
+
+    The read-back also cuts lineage: returning the table never recomputes the
+    pipeline that produced it.
+    """
+    path = write_stage_table(df, new_work_path(spark, name), partition_by)
+    return read_stage_table(spark, path, df.schema)
+
+
 # ---------------------------------------------------------------- run history
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +285,7 @@ def op_mode_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving feature table; also written to the shared folder."""
-    return serving_features(current(spark, data_dir, READINGS))
+    return persisted(spark, serving_features(current(spark, data_dir, READINGS)), "serving_features")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,32 +307,32 @@ RISK_ANCHOR = dt.date(2027, 1, 1)
 
 def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """First feature stage over labelled train and test rows."""
-    return TR.base_features(labelled_table(spark, data_dir))
+    return persisted(spark, TR.base_features(labelled_table(spark, data_dir)), "base_features", ["split"])
 
 
 def extra_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second feature stage: cycle powers and long-window statistics."""
-    return TR.extra_features(labelled_table(spark, data_dir))
+    return persisted(spark, TR.extra_features(labelled_table(spark, data_dir)), "extra_features", ["split"])
 
 
 def degradation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third feature stage: mean trend, drift per cycle, unscaled health."""
-    return TR.degradation_features(labelled_table(spark, data_dir))
+    return persisted(spark, TR.degradation_features(labelled_table(spark, data_dir)), "degradation_features", ["split"])
 
 
 def pca_health_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourth feature stage: principal-component health index and smoothing."""
-    return TR.pca_health_index(labelled_table(spark, data_dir))
+    return persisted(spark, TR.pca_health_index(labelled_table(spark, data_dir)), "pca_health_index", ["split"])
 
 
 def advanced_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifth feature stage: health index, smoothing, slope, operating modes."""
-    return TR.advanced_health_features(labelled_table(spark, data_dir))
+    return persisted(spark, TR.advanced_health_features(labelled_table(spark, data_dir)), "advanced_health_features", ["split"])
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table of labelled train and test rows."""
-    return TR.training_features(labelled_table(spark, data_dir))
+    return persisted(spark, TR.training_features(labelled_table(spark, data_dir)), "training_features", ["split"])
 
 
 def features_standard(spark: SparkSession, data_dir: str) -> DataFrame:
