@@ -300,8 +300,6 @@ def unit_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return REP.unit_drilldown(cur, read_table(spark, data_dir, "score_requests"))
 
 
-RISK_ANCHOR = dt.date(2027, 1, 1)
-
 
 # ---------------------------------------------------------------- training feature stages
 
