@@ -115,3 +115,22 @@ def test_group_splits(spark):
         assert abs(r["h"] - 0.2 * r["n"]) <= 3 * math.sqrt(0.16 * r["n"]) + 1
     per_unit = approx.groupBy("unit").agg(F.countDistinct("holdout").alias("k")).collect()
     assert all(r["k"] == 1 for r in per_unit)
+
+
+def test_stage_table_roundtrip_csv_and_missing(spark, sf0001):
+    import tempfile
+
+    from wearcast import jobs as J
+    from wearcast.sources.stage_tables import LABELLED_SCHEMA, read_stage_table, write_stage_table
+
+    rows = J.labelled(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for fmt in ("csv", "parquet"):
+        path = write_stage_table(rows, f"{root}/{fmt}", ["split", "dataset"], fmt=fmt)
+        back = read_stage_table(spark, path, LABELLED_SCHEMA, fmt=fmt)
+        assert back.columns == rows.columns
+        assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+        with pytest.raises(Exception):
+            write_stage_table(rows, path, fmt=fmt)
+    with pytest.raises(Exception):
+        read_stage_table(spark, f"{root}/missing", LABELLED_SCHEMA).count()

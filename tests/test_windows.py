@@ -160,3 +160,32 @@ def test_pca_health_has_zero_mean_and_top_variance(spark, sf0001):
         top = np.linalg.eigvalsh(np.cov(g[KEY_SENSORS].to_numpy().T, bias=True))[-1]
         assert abs(g["HI"].mean()) < 1e-6 * max(1.0, g["HI"].abs().max())
         assert math.isclose(float(np.var(g["HI"])), float(top), rel_tol=1e-6)
+
+
+def test_chunked_history_with_repeated_lines(spark):
+    from wearcast.plans import training as TR
+
+    rng = np.random.default_rng(11)
+    rows, line = [], 0
+    for unit, n in ((1, 2600), (2, 60)):
+        x = 600 + np.cumsum(rng.normal(0, 0.5, n))
+        for i in range(n):
+            copies = 2 if rng.random() < 0.05 else 1
+            for _ in range(copies):
+                line += 1
+                rows.append(("train", "d0", "FD001", line, unit, i + 1, float(x[i]), float(x[i] * 0.5), n - i - 1))
+    df = spark.createDataFrame(rows, "split string, folder string, dataset string, line_no bigint, unit bigint, "
+                                     "cycle bigint, s1 double, s2 double, RUL bigint")
+    kinds = ["rm_5", "ewm_03", "skew_40", "slope_20", "fft20", "trend50", "cum_drift"]
+
+    def run(**options):
+        from wearcast.operators.sensor_features import add_sensor_features
+        from wearcast.operators.trajectory import split_trajectories
+
+        t = split_trajectories(df, TR.TRAJECTORY, TR.ORDER, first_of=["s1", "s2"], **options)
+        out = add_sensor_features(t, ["s1", "s2"], kinds)
+        return t.finish(out, ["split", "folder", "dataset", "line_no"]
+                        + [f"{s}_{k}" for k in kinds for s in ("s1", "s2")]).toPandas()
+
+    assert_same_rows(run(chunk_rows=600, lead_rows=512, bucket_width=97), run(),
+                     ["split", "folder", "dataset", "line_no"], rel=1e-9, abs_=1e-7)
