@@ -39,7 +39,16 @@ ROW = [*FEED_KEYS, "cycle"]
 # ---------------------------------------------------------------- inputs
 
 def source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "source_lines")
+    """Raw run-history lines, spread over at least one partition per core.
+
+    Parsing is CPU-heavy per line; a table stored as few large row groups
+    would otherwise be parsed by as many tasks only.
+    """
+    lines = read_table(spark, data_dir, "source_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -22,6 +22,9 @@ from wearcast.config import READINGS
 INT_TOKEN = r"^[+-]?[0-9]+$"
 DEC_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_TOKEN = r"^(?i)nan$"
+# A whole valid line: two integers, then 24 decimals or nan, separated by spaces or tabs.
+VALID_LINE = (r"^[+-]?[0-9]+[ \t]+[+-]?[0-9]+"
+              r"([ \t]+([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))){24}$")
 RUN_FILE = r"^(train|test)_(FD[0-9]+)\.txt$"
 TRUTH_FILE = r"^RUL_(FD[0-9]+)\.txt$"
 
@@ -61,23 +64,24 @@ def parse_run_lines(source_lines: DataFrame) -> Parsed:
             .where(F.length("_text") > 0)
             .withColumn("_tok", F.split("_text", r"[ \t]+")))
     n = F.size("_tok")
-    ints_ok = F.forall(F.slice("_tok", 1, 2), lambda t: t.rlike(INT_TOKEN))
-    nums_ok = F.forall(F.slice("_tok", 3, 24), lambda t: t.rlike(DEC_TOKEN) | t.rlike(NAN_TOKEN))
+    ints_ok = F.get("_tok", 0).rlike(INT_TOKEN) & F.get("_tok", 1).rlike(INT_TOKEN)
+    # One compiled pattern accepts the common case; the reasons are only worked out for rejects.
     df = df.withColumn(
         "_reason",
-        F.when(n != 26, F.concat(F.lit("expected 26 tokens, found "), n.cast("string")))
+        F.when(F.col("_text").rlike(VALID_LINE),
+               F.when(F.expr("try_cast(_tok[0] AS BIGINT)").isNull()
+                      | F.expr("try_cast(_tok[1] AS BIGINT)").isNull(),
+                      F.lit("unit or cycle out of range")))
+         .when(n != 26, F.concat(F.lit("expected 26 tokens, found "), n.cast("string")))
          .when(~ints_ok, F.lit("unit or cycle is not an integer"))
-         .when(~nums_ok, F.lit("setting or sensor is not a number"))
-         .when(F.expr("try_cast(_tok[0] AS BIGINT)").isNull()
-               | F.expr("try_cast(_tok[1] AS BIGINT)").isNull(),
-               F.lit("unit or cycle out of range")))
+         .otherwise(F.lit("setting or sensor is not a number")))
     rejects = (df.where(F.col("_reason").isNotNull())
                  .select("file_name", "line_no", F.col("_reason").alias("reason"), "line"))
     good = df.where(F.col("_reason").isNull())
     values = []
     for i, name in enumerate(READINGS):
         tok = F.get("_tok", i + 2)
-        values.append(F.when(tok.rlike(NAN_TOKEN), F.lit(None).cast("double"))
+        values.append(F.when(F.lower(tok) == F.lit("nan"), F.lit(None).cast("double"))
                       .otherwise(tok.cast("double")).alias(name))
     rows = good.select(
         "split", "folder", "dataset", F.col("line_no").cast("bigint").alias("line_no"),
