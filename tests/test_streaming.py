@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 import tempfile
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_same_rows
 from wearcast import jobs as J
 from wearcast.streaming import feed_stream as FS
@@ -20,8 +25,11 @@ def test_ingest_equals_batch_and_restarts(spark, sf0001):
     assert_same_rows(first, want, ["fleet", "unit", "cycle"])
     again = FS.ingest_feed(spark, feed, root).toPandas()
     assert_same_rows(again, want, ["fleet", "unit", "cycle"])
-    ingest = FS.FeedIngest(spark, root, FS.feed_schema(spark, feed))
-    assert ingest.stats.read().count() == 1
+    stats = FS.FeedIngest(spark, root, FS.feed_schema(spark, feed)).stats().first()
+    raw = read_table(spark, sf0001, "telemetry_feed")
+    assert stats["messages"] == raw.count()
+    assert stats["repeats"] == raw.count() - raw.select("reading_id").distinct().count()
+    assert stats["corrections"] == raw.select("reading_id").distinct().count() - len(want)
 
 
 def test_snapshot_and_trailing_stream(spark, sf0001):
@@ -51,3 +59,21 @@ def test_drops_replace_and_skip(spark, sf0001):
     assert table.load(lines) == []
     assert table.load(lines, reload=True) != []
     assert table.read().count() == n == J.labelled(spark, sf0001).count()
+
+
+def test_many_batches_with_compaction(spark, sf0001):
+    # The feed's own rows, written as six files in arrival order so the stream sees six batches.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    raw = read_table(spark, sf0001, "telemetry_feed")
+    (raw.withColumn("_part", (F.ntile(6).over(Window.orderBy("received_at", "reading_id"))))
+        .repartition("_part").write.partitionBy("_part").parquet(folder))
+    files = sorted(glob.glob(f"{folder}/_part=*/*.parquet"))
+    flat = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, f in enumerate(files):
+        shutil.copy(f, os.path.join(flat, f"part-{i:03d}.parquet"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = FS.ingest_feed(spark, flat, root, files_per_trigger=1, compact_every=2).toPandas()
+    want = J.current(spark, sf0001).toPandas()[got.columns]
+    assert_same_rows(got, want, ["fleet", "unit", "cycle"])
+    ingest = FS.FeedIngest(spark, root, FS.feed_schema(spark, flat), 2)
+    assert ingest.table.base.latest_batch() is not None

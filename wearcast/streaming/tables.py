@@ -37,6 +37,13 @@ class BatchTable:
             return None
         return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits")
 
+    def latest_batch(self) -> int | None:
+        """Highest committed batch id, or None before the first commit."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.agg(F.max("b")).first()[0]
+
     def committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self.root}/commits/b={batch_id}/_SUCCESS")
 
