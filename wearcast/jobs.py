@@ -342,16 +342,22 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return persisted(spark, TR.training_features(labelled_table(spark, data_dir)), "training_features", ["split"])
 
 
+def _feature_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training feature table as a plan: a selection of it lets Spark prune
+    every window the selection does not use."""
+    return TR.training_features(labelled_table(spark, data_dir))
+
+
 def features_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SEL.features_standard(training_features(spark, data_dir))
+    return SEL.features_standard(_feature_plan(spark, data_dir))
 
 
 def features_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SEL.features_compact(training_features(spark, data_dir))
+    return SEL.features_compact(_feature_plan(spark, data_dir))
 
 
 def features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SEL.features_wide(training_features(spark, data_dir))
+    return SEL.features_wide(_feature_plan(spark, data_dir))
 
 
 def global_deployment(deployments: DataFrame) -> dict:
