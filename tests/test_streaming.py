@@ -61,19 +61,41 @@ def test_drops_replace_and_skip(spark, sf0001):
     assert table.read().count() == n == J.labelled(spark, sf0001).count()
 
 
-def test_many_batches_with_compaction(spark, sf0001):
-    # The feed's own rows, written as six files in arrival order so the stream sees six batches.
+def _split_feed(spark, sf0001, parts=6):
+    # The feed's own rows, written as several files in arrival order so the stream sees several batches.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
     raw = read_table(spark, sf0001, "telemetry_feed")
-    (raw.withColumn("_part", (F.ntile(6).over(Window.orderBy("received_at", "reading_id"))))
+    (raw.withColumn("_part", (F.ntile(parts).over(Window.orderBy("received_at", "reading_id"))))
         .repartition("_part").write.partitionBy("_part").parquet(folder))
     files = sorted(glob.glob(f"{folder}/_part=*/*.parquet"))
     flat = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, f in enumerate(files):
         shutil.copy(f, os.path.join(flat, f"part-{i:03d}.parquet"))
+    return flat
+
+
+def test_many_batches_with_compaction(spark, sf0001):
+    flat = _split_feed(spark, sf0001)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = FS.ingest_feed(spark, flat, root, files_per_trigger=1, compact_every=2).toPandas()
     want = J.current(spark, sf0001).toPandas()[got.columns]
     assert_same_rows(got, want, ["fleet", "unit", "cycle"])
     ingest = FS.FeedIngest(spark, root, FS.feed_schema(spark, flat), 2)
     assert ingest.table.base.latest_batch() is not None
+
+
+def test_trailing_features_over_many_batches(spark, sf0001):
+    flat = _split_feed(spark, sf0001, 4)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = FS.stream_trailing_features(spark, flat, root, files_per_trigger=1, compact_every=3)
+    want = FS.trailing_arrays(J.current(spark, sf0001))
+    assert got.count() == want.count()
+    diff = got.alias("g").join(want.alias("w"), ["fleet", "unit", "cycle"], "full")
+    worst = diff.select(F.max(F.abs(F.aggregate(
+        F.zip_with("g.ewm_03", "w.ewm_03", lambda a, b: F.coalesce(F.abs(a - b) / F.greatest(F.abs(b), F.lit(1.0)),
+                                                                  F.when(a.isNull() & b.isNull(), 0.0))),
+        F.lit(0.0), lambda acc, x: F.greatest(acc, F.coalesce(x, F.lit(1e9))))))).first()[0]
+    assert worst < 1e-9
+    for k in ("rm_5", "rm_10", "rs_5", "rs_10"):
+        bad = diff.where(~F.col(f"g.{k}").eqNullSafe(F.col(f"w.{k}"))).count()
+        assert bad == 0, k
