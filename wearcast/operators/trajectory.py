@@ -24,6 +24,7 @@ keys plus ``_chunk``; context rows are dropped at the end.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,18 +78,22 @@ class Trajectories:
     def part(self) -> list[str]:
         return [*self.keys, CHUNK]
 
-    @property
+    # Window specs are immutable; building each once saves a JVM round trip per feature.
+    @cached_property
     def ordered(self) -> Window:
         return Window.partitionBy(*self.part).orderBy(*self.order)
 
     def last_rows(self, w: int) -> Window:
-        return self.ordered.rowsBetween(1 - w, 0)
+        frames = self.__dict__.setdefault("_frames", {})
+        if w not in frames:
+            frames[w] = self.ordered.rowsBetween(1 - w, 0)
+        return frames[w]
 
-    @property
+    @cached_property
     def running(self) -> Window:
         return self.ordered.rowsBetween(Window.unboundedPreceding, 0)
 
-    @property
+    @cached_property
     def whole(self) -> Window:
         return Window.partitionBy(*self.part)
 
