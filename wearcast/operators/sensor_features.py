@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from wearcast.config import SENSOR_EWM_DECAY
 from wearcast.operators import rolling as R
-from wearcast.operators.trajectory import Trajectories
+from wearcast.operators.trajectory import HOT, POS, Trajectories, first_col
 
 WINDOWED = {
     "rm": R.rolling_mean, "rs": R.rolling_std, "r_range": R.rolling_range,
@@ -39,51 +39,113 @@ def _parse(kind: str) -> tuple[str, int | None]:
     return kind, None
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+class _Frames:
+    """SQL window clauses over a trajectory set's chunks."""
+
+    def __init__(self, t: Trajectories):
+        self.t = t
+        part = ", ".join(_q(k) for k in t.part)
+        order = ", ".join(_q(c) for c in t.order)
+        self.ordered = f"PARTITION BY {part} ORDER BY {order}"
+        self.running = f"{self.ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        self.before = f"{self.ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        self.block = (f"PARTITION BY {part}, {R.BLK} ORDER BY {order} "
+                      "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+
+    def rows(self, w: int) -> str:
+        return f"{self.ordered} ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW"
+
+    def first_value(self, c: str) -> str:
+        local = f"first_value({_q(c)}) OVER ({self.running})"
+        if not self.t.has_hot:
+            return local
+        return f"CASE WHEN {HOT} THEN {_q(first_col(c))} ELSE {local} END"
+
+
+def _feature_sql(f: _Frames, s: str, kind: str, cycle: str) -> str:
+    x = _q(s)
+    base, w = _parse(kind)
+    if base == "rm":
+        return f"avg({x}) OVER ({f.rows(w)})"
+    if base == "rs":
+        return f"coalesce(stddev_samp({x}) OVER ({f.rows(w)}), 0D)"
+    if base == "r_range":
+        return f"coalesce(max({x}) OVER ({f.rows(w)}) - min({x}) OVER ({f.rows(w)}), 0D)"
+    if base == "med":
+        return f"percentile({x}, 0.5D) OVER ({f.rows(w)})"
+    if base == "skew":
+        return (f"CASE WHEN _c_{s}_{w} != _n_{w} THEN CAST(NULL AS DOUBLE) WHEN _n_{w} = 1 THEN 0D "
+                f"ELSE skewness({x}) OVER ({f.rows(w)}) END")
+    if base == "slope":
+        return (f"CASE WHEN _n_{w} >= 2 AND _c_{s}_{w} = _n_{w} THEN "
+                f"coalesce(regr_slope({x}, CAST({POS} AS DOUBLE)) OVER ({f.rows(w)}), 0D) ELSE 0D END")
+    if kind == "fft20":
+        alt = f"sum(CASE WHEN pmod({POS}, 2) = 0 THEN {x} ELSE -{x} END) OVER ({f.rows(20)})"
+        n = "CAST(_n_20 AS DOUBLE)"
+        return (f"CASE WHEN _n_20 >= 3 AND _c_{s}_20 = _n_20 THEN ({n} * {n} * var_pop({x}) OVER ({f.rows(20)}) "
+                f"+ CASE WHEN pmod(_n_20, 2) = 0 THEN ({alt}) * ({alt}) ELSE 0D END) / 2D ELSE 0D END")
+    if kind == "d1":
+        return f"coalesce({x} - lag({x}, 1) OVER ({f.ordered}), 0D)"
+    if kind == "ewm_03":
+        d = f"{SENSOR_EWM_DECAY!r}D"
+        carry = [f"coalesce(last(CASE WHEN {R.BLK_POS} = {R.EWM_BLOCK - 1} THEN _e{p}_{s} END, true) "
+                 f"OVER ({f.before}), 0D)" for p in ("n", "d")]
+        k = f"pow({d}, CAST({R.BLK_POS} + 1 AS DOUBLE))"
+        den = f"(_ed_{s} + {k} * {carry[1]})"
+        return f"CASE WHEN {den} > 0 THEN (_en_{s} + {k} * {carry[0]}) / {den} END"
+    if kind == "trend50":
+        return f"_m50_{s} - lag(_m50_{s}, 1) OVER ({f.ordered})"
+    if kind == "cum_drift":
+        return f"({x} - {f.first_value(s)}) / CAST({_q(cycle)} + 1 AS DOUBLE)"
+    if kind == "drift_raw":
+        return f"{x} - {f.first_value(s)}"
+    raise ValueError(f"unknown feature {kind}")
+
+
 def add_sensor_features(t: Trajectories, sensors: list[str], kinds: list[str],
                         df: DataFrame | None = None) -> DataFrame:
-    """``t.data`` (or ``df`` built on it) with ``<s>_<kind>`` columns added."""
+    """``t.data`` (or ``df`` built on it) with ``<s>_<kind>`` columns added.
+
+    Each stage is one SQL projection, so a few hundred window expressions
+    cost a handful of calls into the JVM.
+    """
     df = t.data if df is None else df
+    f = _Frames(t)
+    for kind in kinds:
+        _parse(kind)
     need_pos = any(k.startswith(("slope", "fft", "ewm")) for k in kinds)
     ewm = "ewm_03" in kinds
     trend = "trend50" in kinds
-    stages: list[R.Stage] = []
+    stages: list[list[str]] = []
     if need_pos:
-        stages.append(R.positions(t))
+        stages.append([f"row_number() OVER ({f.ordered}) AS {POS}"])
     if ewm:
-        stages.append(R.blocks())
+        stages.append([f"floor(({POS} - 1) / {R.EWM_BLOCK}) AS {R.BLK}",
+                       f"pmod({POS} - 1, {R.EWM_BLOCK}) AS {R.BLK_POS}"])
     guarded = sorted({w for k in kinds for base, w in [_parse(k)] if base in ("skew", "slope") and w}
                      | ({20} if "fft20" in kinds else set()))
-    pre: R.Stage = R.frame_counts(t, sensors, guarded) if guarded else {}
+    pre = []
+    for w in guarded:
+        pre.append(f"count(1) OVER ({f.rows(w)}) AS _n_{w}")
+        pre += [f"count({_q(s)}) OVER ({f.rows(w)}) AS _c_{s}_{w}" for s in sensors]
+    d = f"{SENSOR_EWM_DECAY!r}D"
     for s in sensors:
         if ewm:
-            local = R.ewm_local(t, s, SENSOR_EWM_DECAY)
-            pre[f"_en_{s}"] = local["num"]
-            pre[f"_ed_{s}"] = local["den"]
+            up, down = f"pow({d}, -CAST({R.BLK_POS} AS DOUBLE))", f"pow({d}, CAST({R.BLK_POS} AS DOUBLE))"
+            pre.append(f"coalesce(sum({_q(s)} * {up}) OVER ({f.block}), 0D) * {down} AS _en_{s}")
+            pre.append(f"coalesce(sum(CASE WHEN {_q(s)} IS NOT NULL THEN {up} END) OVER ({f.block}), 0D) "
+                       f"* {down} AS _ed_{s}")
         if trend:
-            pre[f"_m50_{s}"] = R.trailing_mean_min(t, s, 50, 5)
+            pre.append(f"CASE WHEN count({_q(s)}) OVER ({f.rows(50)}) >= 5 "
+                       f"THEN avg({_q(s)}) OVER ({f.rows(50)}) END AS _m50_{s}")
     stages.append(pre)
-    main: R.Stage = {}
-    for kind in kinds:
-        base, w = _parse(kind)
-        for s in sensors:
-            name = f"{s}_{kind}"
-            if w is not None and base in ("skew", "slope"):
-                main[name] = WINDOWED[base](t, s, w, R.shared_counts(s, w))
-            elif w is not None:
-                main[name] = WINDOWED[base](t, s, w)
-            elif kind == "d1":
-                main[name] = R.first_difference(t, s)
-            elif kind == "ewm_03":
-                main[name] = R.ewm_combine(t, f"_en_{s}", f"_ed_{s}", SENSOR_EWM_DECAY)
-            elif kind == "fft20":
-                main[name] = R.spectral_energy(t, s, 20, R.shared_counts(s, 20))
-            elif kind == "trend50":
-                main[name] = R.lag_change(t, f"_m50_{s}")
-            elif kind == "cum_drift":
-                main[name] = R.drift_per_cycle(t, s)
-            elif kind == "drift_raw":
-                main[name] = R.drift_raw(t, s)
-            else:
-                raise ValueError(f"unknown feature {kind}")
-    stages.append(main)
-    return R.apply_stages(df, stages)
+    stages.append([f"{_feature_sql(f, s, kind, t.order[0])} AS {_q(f'{s}_{kind}')}"
+                   for kind in kinds for s in sensors])
+    for stage in stages:
+        if stage:
+            df = df.selectExpr("*", *stage)
+    return df
