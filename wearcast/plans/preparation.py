@@ -9,6 +9,7 @@ Repeated lines stay as rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -68,13 +69,18 @@ def write_prepared(prepared: Prepared, path: str) -> tuple[DataFrame, dict[str,
     The labelled rows are materialised once in the checkpoint folder, so the
     four table writes read them instead of re-parsing and re-labelling.
     """
-    out = {}
     rows = cut_lineage(prepared.rows)
+    writes = {}
     for split in ("train", "test"):
         part = rows.where(F.col("split") == split)
-        out[f"{split}_by_fleet"] = write_stage_table(part, f"{path}/{split}_by_fleet", ["dataset"])
-        out[f"{split}_all"] = write_stage_table(part, f"{path}/{split}_all")
-    out["rejects"] = write_stage_table(prepared.rejects, f"{path}/rejects")
-    out["truth_audit"] = write_stage_table(prepared.audit, f"{path}/truth_audit")
-    out["unmatched_units"] = write_stage_table(prepared.unmatched, f"{path}/unmatched_units")
+        writes[f"{split}_by_fleet"] = (part, ["dataset"])
+        writes[f"{split}_all"] = (part, None)
+    writes["rejects"] = (prepared.rejects, None)
+    writes["truth_audit"] = (prepared.audit, None)
+    writes["unmatched_units"] = (prepared.unmatched, None)
+    # The writes are independent jobs; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        done = {name: pool.submit(write_stage_table, df, f"{path}/{name}", parts)
+                for name, (df, parts) in writes.items()}
+        out = {name: future.result() for name, future in done.items()}
     return rows, out
