@@ -65,6 +65,13 @@ def follow_table(characters: list[str], merges: list[tuple[str, str]], end: str)
     return tokens, follows[: len(tokens)]
 
 
+def distinct_rows(table: np.ndarray) -> tuple[list[bytes], list[int]]:
+    """The different rows of a table and, for each row, the place of its like among them."""
+    places: dict[bytes, int] = {}
+    number = [places.setdefault(row.tobytes(), len(places)) for row in np.ascontiguousarray(table)]
+    return list(places), number
+
+
 class Automaton:
     """The minimised transition table of a merge list, and the words it has encoded so far."""
 
@@ -72,15 +79,15 @@ class Automaton:
         made = {u + v for u, v in merges}
         single = [t for t in vocabulary if t not in made and len(t.removesuffix(end) if end else t) == 1]
         tokens, follows = follow_table(single, merges, end)
-        labels, arc = np.unique(follows, axis=0, return_inverse=True)
-        bits = np.unpackbits(labels, axis=1, bitorder="little").T
-        states, state = np.unique(np.packbits(bits, axis=1, bitorder="little"), axis=0, return_inverse=True)
-        self.table, self.end = [row.tobytes() for row in states], end
+        labels, arc = distinct_rows(follows)
+        bits = np.unpackbits(np.frombuffer(b"".join(labels), np.uint8).reshape(len(labels), -1), axis=1, bitorder="little")
+        self.table, state = distinct_rows(np.packbits(bits.T, axis=1, bitorder="little"))
+        self.end = end
         self.longest = max(map(len, tokens))
         inner = [t for t in tokens if not end or not t.endswith(end)]
-        leads_to = dict(zip(inner, state.ravel().tolist(), strict=False))
+        leads_to = dict(zip(inner, state, strict=False))
         #: Of each label: its id, its arc class and the state that the arc leads to.
-        self.arcs = {t: (vocabulary[t], a, leads_to.get(t, -1)) for t, a in zip(tokens, arc.ravel().tolist(), strict=True)}
+        self.arcs = {t: (vocabulary[t], a, leads_to.get(t, -1)) for t, a in zip(tokens, arc, strict=True)}
         self.label = {i: t for t, i in vocabulary.items()}
 
     def encode(self, word: str) -> list[int]:
