@@ -37,7 +37,7 @@ def map_texts(docs: DataFrame, function: Callable[[list, pa.Array], dict], schem
     """
     names = list(keep)
     narrow = docs.select(*[F.col(f"`{c}`") for c in names], F.col(f"`{text}`").cast("string").alias("__text"))
-    kept = ", ".join(f"`{c}` {narrow.schema[c].dataType.simpleString()}" for c in names)
+    schema = ", ".join([*(f"`{c}` {narrow.schema[c].dataType.simpleString()}" for c in names), schema])
 
     def run(batches):
         for batch in batches:
@@ -47,4 +47,4 @@ def map_texts(docs: DataFrame, function: Callable[[list, pa.Array], dict], schem
                     [piece.column(c) for c in names] + [x if isinstance(x, pa.Array) else pa.array(x) for x in made.values()],
                     names=names + list(made))
 
-    return narrow.mapInArrow(run, f"{kept}, {schema}")
+    return narrow.mapInArrow(run, schema)
