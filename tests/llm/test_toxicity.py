@@ -15,13 +15,13 @@ from wearcast.session import read_table
 def test_restores_disguised_words():
     words = "the idiot is stupid and a total moron said the loser who likes little things".split()
     counts = np.zeros(T.ORDER * T.GRAMS)
-    for _, slots, weights in T.model_counts(pa.RecordBatch.from_pydict({"text": pa.array([" ".join(words)] * 5)})):
+    for _, slots, weights in T.model_counts(pa.RecordBatch.from_pydict({"text": pa.array(words), "n": pa.array([5] * len(words))})):
         np.add.at(counts, slots, weights)
     restorer = T.Restorer(counts)
     for written, meant in {"1d10t": "idiot", "$tup1d": "stupid", "m0r0n": "moron", "stuuuupid": "stupid", "i d i o t": "idiot",
                            "l.o.s.e.r": "loser", "l0$3r!": "loser"}.items():
-        assert meant in restorer.restored(f"the {written} is").split(), written
-    assert restorer.restored("the little things, said") == ""
+        assert meant in restorer.restored(T.disguised_words(pa.array([f"the {written} is"]))[0]).split(), written
+    assert T.disguised_words(pa.array(["the little things, said", None])) == [[], []]
 
 
 def test_held_out_accuracy(spark, data_root):

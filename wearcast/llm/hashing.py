@@ -26,6 +26,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
+WORD = (1 << 64) - 1
+
+
+def mix_one(x: int) -> int:
+    """``mix`` for one integer."""
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & WORD
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & WORD
+    return x ^ (x >> 31)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes in one array and the offsets of each text; NULL is empty."""
     texts = texts.cast(pa.large_binary())

@@ -25,17 +25,19 @@ LETTERS = np.zeros(256, bool)
 LETTERS[[*range(97, 123), *range(128, 256)]] = True
 
 
-def distinct_words(texts: pa.Array) -> tuple:
+def distinct_words(texts: pa.Array, weights: np.ndarray | None = None) -> tuple:
     """The different words of some texts, in lower case.
 
-    Returns their hashes, their bytes, the bytes' offsets, their counts, and
+    Returns their hashes, their bytes, the bytes' offsets, their counts (each
+    word as often as the weight of its text says), and
     for each word of the texts its place among them with offsets per text.
     """
     data, offsets = H.text_bytes(pc.utf8_lower(texts))
     inside = LETTERS[data]
     hashes, words = H.word_hashes(data, offsets, inside)
     starts, _ = H.runs(inside, offsets)
-    hashes, first, place, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    hashes, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+    counts = np.bincount(place, None if weights is None else np.repeat(weights, np.diff(words)), len(hashes))
     edges = np.append(np.flatnonzero(~inside), [*offsets[1:], len(data)])
     edges.sort()
     begin = starts[first]
@@ -110,15 +112,14 @@ def train(labelled: DataFrame) -> LanguageModel:
     number = {lang: i for i, lang in enumerate(languages)}
 
     def count(piece: pa.RecordBatch):
-        for lang in piece.column("lang").unique().to_pylist():
-            texts = piece.filter(pc.equal(piece.column("lang"), lang)).column("text")
-            hashes, letters, at, counts, _, _ = distinct_words(texts)
-            yield number[lang], word_slots(hashes), counts
-            for n in GRAMS:
-                slots, owner = gram_slots(letters, at, n)
-                yield number[lang], slots, counts[owner]
-
-    return LanguageModel(languages, slot_counts(labelled, count, len(languages), SIZE))
+        lang = number[piece.column("lang")[0].as_py()]
+        hashes, letters, at, counts, _, _ = distinct_words(piece.column("text"), piece.column("n").to_numpy())
+        yield lang, word_slots(hashes), counts
+        for n in GRAMS:
+            slots, owner = gram_slots(letters, at, n)
+            yield lang, slots, counts[owner]
+
+    return LanguageModel(languages, slot_counts(labelled, count, len(languages), SIZE, tokens_of="lang"))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,31 @@ from wearcast.llm.batches import pieces
 HELD_GROUPS = 8
 
 
-def slot_counts(table: DataFrame, count: Callable[[pa.RecordBatch], Iterable[tuple]], groups: int, size: int) -> np.ndarray:
+#: Different tokens of a group that a task counts before it hands them on.
+HELD_TOKENS = 500_000
+
+
+def counted_tokens(batches: Iterable[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
+    """The different tokens (between white space, in lower case) of all texts of a group, with their counts n."""
+    held: dict = {}
+
+    def hand_on(key):
+        tokens = held.pop(key)
+        yield pa.RecordBatch.from_arrays([pa.array([key] * len(tokens)), pa.array(tokens.keys(), pa.large_string()),
+                                          pa.array(tokens.values())], names=[group, "text", "n"])
+
+    for batch in batches:
+        for key, text in zip(batch.column(group).to_pylist(), batch.column("text").to_pylist(), strict=True):
+            tokens = held.setdefault(key, Counter())
+            tokens.update((text or "").lower().split())
+            if len(tokens) > HELD_TOKENS:
+                yield from hand_on(key)
+    for key in list(held):
+        yield from hand_on(key)
+
+
+def slot_counts(table: DataFrame, count: Callable[[pa.RecordBatch], Iterable[tuple]], groups: int, size: int,
+                tokens_of: str | None = None) -> np.ndarray:
     """Sum counts over all rows into an array of ``groups`` x ``size``.
 
     ``count`` gets a bounded piece of ``table`` (which has a ``text`` column)
@@ -33,13 +58,14 @@ def slot_counts(table: DataFrame, count: Callable[[pa.RecordBatch], Iterable[tup
                                                  names=["g", "slot", "n"])
             held.clear()
 
-        for batch in batches:
-            for piece in pieces(batch, limit=4 << 20):
+        for batch in counted_tokens(batches, tokens_of) if tokens_of else batches:
+            for piece in pieces(batch, limit=1 << 20):
                 for group, slots, weights in count(piece):
                     if group not in held and len(held) >= HELD_GROUPS:
                         yield from hand_on()
-                    sums = held.setdefault(group, np.zeros(size))
-                    sums += np.bincount(slots, weights, size)
+                    if group not in held:
+                        held[group] = np.zeros(size)
+                    np.add.at(held[group], slots, weights)
         yield from hand_on()
 
     found = table.mapInArrow(run, "g long, slot long, n double").groupBy("g", "slot").agg(F.sum("n").alias("n")).toArrow()

@@ -10,8 +10,8 @@ surely labelled toxic texts contain them more often than others do.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -40,24 +40,53 @@ BEGINNINGS, TERMS = (4, 5, 6, 7, 8), 1 << 21
 #: Documents on which the weight of the evidence is calibrated.
 CALIBRATION_TEXTS = 20_000
 
-_SIGN = re.escape("".join(DISGUISES))
-#: A word with a disguising character before or between letters, or with a letter three times in a row.
-DISGUISED = re.compile(rf"[^\s]*(?:[{_SIGN}][{_SIGN}{re.escape(FILLERS)}]?[^\W\d_]|[^\W\d_][{re.escape(FILLERS)}][^\W\d_]|([^\W\d_])\1\1)[^\s]*")
-#: Letters with blanks between them.
-SPACED = re.compile(rf"(?<!\S)[^\W_{_SIGN}](?: [^\W_]|  ?[{_SIGN}]){{2,}}(?!\S)")
+SIGN, FILLER = (np.isin(np.arange(256), list(x.encode())) for x in ("".join(DISGUISES), FILLERS))
+ASCII = LETTERS & (np.arange(256) < 128)
 
 
 def gram_slot(text: str) -> int:
     """The slot of one character n-gram of the language model."""
     value = 0
-    for byte in text.encode("utf-32-le")[::4]:
-        value = (value * 257 + byte + 1) & 0xFFFFFFFFFFFFFFFF
-    return int(H.mix(np.array([value], np.uint64))[0]) % GRAMS + (len(text) - 1) * GRAMS
+    for char in text:
+        value = (value * 257 + (ord(char) & 255) + 1) & H.WORD
+    return H.mix_one(value) % GRAMS + (len(text) - 1) * GRAMS
+
+
+def disguised_words(texts: pa.Array) -> list[list[str]]:
+    """For each text its words, in lower case, that may be disguised.
+
+    Those with a disguising sign before a letter, a filler between letters or
+    a letter three times in a row; and letters with blanks between them, three
+    or more, as one word.
+    """
+    data, offsets = H.text_bytes(pc.utf8_lower(texts))
+    found: list[list[str]] = [[] for _ in range(len(texts))]
+    starts, words = H.runs(~H.SPACES[data], offsets)
+    if len(data) < 3 or not len(starts):
+        return found
+    letter, sign, filler = LETTERS[data], SIGN[data], FILLER[data]
+    odd = np.zeros(len(data), bool)
+    odd[:-1] = sign[:-1] & letter[1:]
+    odd[:-2] |= (letter[:-2] & filler[1:-1] & letter[2:]) | (sign[:-2] & filler[1:-1] & letter[2:])
+    odd[:-2] |= ASCII[data[:-2]] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
+    ends = starts + np.add.reduceat((~H.SPACES[data]).astype(np.int64), starts)
+    owner = np.searchsorted(words, np.arange(len(starts)), side="right") - 1
+    for i in np.unique(np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1).tolist():
+        found[owner[i]].append(data[starts[i]: ends[i]].tobytes().decode())
+    single = (ends - starts == 1) & (letter | sign)[starts]
+    runs, _ = H.runs(single, words)
+    for i in runs.tolist():
+        stop = i
+        while stop < words[owner[i] + 1] and single[stop]:
+            stop += 1
+        if stop - i > 2:
+            found[owner[i]].append(data[starts[i:stop]].tobytes().decode())
+    return found
 
 
 def model_counts(piece: pa.RecordBatch):
     """Counts of the character n-grams of all lengths up to ORDER in a piece's words, with a blank on both sides."""
-    _, letters, at, counts, _, _ = distinct_words(piece.column("text"))
+    _, letters, at, counts, _, _ = distinct_words(piece.column("text"), piece.column("n").to_numpy())
     words = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(letters.tobytes()))
     joined = " " + " ".join(words.to_pylist())
     codes = np.frombuffer((joined + " ").encode("utf-32-le"), np.uint8)[::4]
@@ -90,7 +119,7 @@ class Restorer:
             history = before[start:]
             seen = float(self.counts[gram_slot(history + letter)])
             if seen:
-                return penalty + float(np.log(seen / (self.counts[gram_slot(history)] if history else self.total)))
+                return penalty + log(seen / max(seen, float(self.counts[gram_slot(history)]) if history else self.total))
             penalty -= 1.5
         return penalty - 12.0
 
@@ -114,16 +143,13 @@ class Restorer:
             best = after
         return max(((value + self.known(history, " "), text) for history, (value, text, _) in best.items()), default=(0, ""))[1]
 
-    def restored(self, text: str) -> str:
-        """The disguised words of a text as they are meant, joined by blanks."""
-        text = text.lower()
-        found = [m[0].replace(" ", "") for m in SPACED.finditer(text)]
-        found += [m[0] for m in DISGUISED.finditer(text)]
-        return " ".join(self.word(w.strip(".,;:?\"'()*#%&<>")[:64]) for w in found)
+    def restored(self, written: list[str]) -> str:
+        """Disguised words as they are meant, joined by blanks."""
+        return " ".join(self.word(w.strip(".,;:?\"'()*#%&<>")[:64]) for w in written)
 
 
-def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the terms in the texts' words, and the text each one is from."""
+def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+    """Slots of the terms in the texts' words, the text each one is from, and how many are whole words (these come first)."""
     data, offsets = H.text_bytes(pc.utf8_lower(texts))
     inside = LETTERS[data]
     hashes, words = H.word_hashes(data, offsets, inside)
@@ -142,12 +168,13 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if i + 1 in BEGINNINGS:
             slots.append(H.mix(value[long] + np.uint64(i + 1 << 58)))
             owners.append(owner[long])
-    return (np.concatenate(slots) % np.uint64(TERMS)).astype(np.int64), np.concatenate(owners)
+    return (np.concatenate(slots) % np.uint64(TERMS)).astype(np.int64), np.concatenate(owners), len(hashes)
 
 
 def with_restored(texts: pa.Array, restorer: Restorer) -> pa.Array:
     """The texts followed by their restored words."""
-    return pa.array([(t or "") + " " + restorer.restored(t or "") for t in texts.to_pylist()], pa.large_string())
+    meant = pa.array([" " + restorer.restored(w) for w in disguised_words(texts)], pa.large_string())
+    return pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), ""), meant, pa.scalar("", pa.large_string()))
 
 
 class ToxicityModel:
@@ -158,47 +185,51 @@ class ToxicityModel:
         self.restorer: Restorer | None = None
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Two columns: the largest weight of a text's terms, and whether the largest is positive."""
+        """Three columns: the largest weight of a text's words and of its word beginnings, and how many beginnings have one."""
         self.restorer = self.restorer or Restorer(self.grams)
-        slots, owner = terms(with_restored(texts, self.restorer))
-        most = np.zeros(len(texts), np.float32)
-        np.maximum.at(most, owner, self.weights[slots])
-        return np.stack([most / 4, most > 0], axis=1)
+        slots, owner, words = terms(with_restored(texts, self.restorer))
+        weight = self.weights[slots]
+        found = np.zeros((len(texts), 3), np.float32)
+        np.maximum.at(found[:, 0], owner[:words], weight[:words])
+        np.maximum.at(found[:, 1], owner[words:], weight[words:])
+        found[:, 2] = np.log1p(np.bincount(owner[words:], weight[words:] > 0, len(texts)))
+        return found / 4
 
 
 def term_weights(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """For each term, how much more often toxic texts have it, less two standard errors; 0 if unsure.
+    """For each term, how much more often toxic texts have it, less 2.5 standard errors; 0 if unsure.
 
     ``counts`` has the texts with each term, not toxic and toxic; ``texts``
     the number of texts of both kinds.
     """
     clean, toxic = counts + 0.5
     more = np.log(toxic / (texts[1] + 1)) - np.log(clean / (texts[0] + 1))
-    return np.maximum(more - 2 * np.sqrt(1 / toxic + 1 / clean), 0).astype(np.float32)
+    return np.maximum(more - 2.5 * np.sqrt(1 / toxic + 1 / clean), 0).astype(np.float32)
 
 
 def train(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
     """Learn the character model from all ``docs`` (text) and the terms from ``labelled`` (doc_id, text, toxic 0 or 1)."""
     context = docs.sparkSession.sparkContext
-    grams = slot_counts(docs.select(F.col("text").cast("string").alias("text")), model_counts, 1, ORDER * GRAMS)[0].astype(np.float32)
+    texts = docs.select(F.lit(0).alias("all"), F.col("text").cast("string").alias("text"))
+    grams = slot_counts(texts, model_counts, 1, ORDER * GRAMS, tokens_of="all")[0].astype(np.float32)
     labelled = labelled.where("toxic IN (0, 1)").select("doc_id", F.col("text").cast("string").alias("text"), F.col("toxic").cast("long").alias("toxic"))
     shared = context.broadcast(ToxicityModel(grams, np.zeros(0), np.zeros(0)))
 
     def count(piece: pa.RecordBatch):
         model = shared.value
         model.restorer = model.restorer or Restorer(model.grams)
-        slots, owner = terms(with_restored(piece.column("text"), model.restorer))
-        slots = np.unique(owner * TERMS + slots) % TERMS, np.unique(owner * TERMS + slots) // TERMS
+        slots, owner, _ = terms(with_restored(piece.column("text"), model.restorer))
+        owner, slots = np.divmod(np.unique(owner * TERMS + slots), TERMS)
         toxic = piece.column("toxic").to_numpy()
         for kind in (0, 1):
-            own = toxic[slots[1]] == kind if len(slots[1]) else slots[1]
-            yield kind, np.append(slots[0][own], TERMS), np.append(np.ones(own.sum()), (toxic == kind).sum())
+            own = slots[toxic[owner] == kind]
+            yield kind, np.append(own, TERMS), np.append(np.ones(len(own)), (toxic == kind).sum())
 
     counts = slot_counts(labelled, count, 2, TERMS + 1)
     model = ToxicityModel(grams, term_weights(counts[:, :-1], counts[:, -1]), np.zeros(0))
     sample = labelled.orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_TEXTS)
-    weighed = map_texts(sample, _weigh(context.broadcast(model)), "most float, some boolean", keep=("toxic",)).toArrow()
-    x = np.stack([weighed["most"].to_numpy(), weighed["some"].to_numpy()], axis=1) if len(weighed) else np.zeros((0, 2))
+    weighed = map_texts(sample, _weigh(context.broadcast(model)), "words float, beginnings float, number float", keep=("toxic",)).toArrow()
+    x = np.stack([weighed[c].to_numpy() for c in ("words", "beginnings", "number")], axis=1)
     model.scale = fit(x, np.eye(2)[weighed["toxic"].to_numpy()], steps=1500)
     model.restorer = None
     return model
@@ -207,7 +238,7 @@ def train(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
 def _weigh(shared):
     def run(texts: pa.Array) -> dict:
         found = shared.value.evidence(texts)
-        return {"most": found[:, 0].astype(np.float32), "some": found[:, 1] > 0}
+        return dict(zip(("words", "beginnings", "number"), found.T.copy(), strict=True))
 
     return run
 
