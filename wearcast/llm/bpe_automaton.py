@@ -68,7 +68,7 @@ def follow_table(characters: list[str], merges: list[tuple[str, str]], end: str)
 def distinct_rows(table: np.ndarray) -> tuple[list[bytes], list[int]]:
     """The different rows of a table and, for each row, the place of its like among them."""
     places: dict[bytes, int] = {}
-    number = [places.setdefault(row.tobytes(), len(places)) for row in np.ascontiguousarray(table)]
+    number = [places.setdefault(row.tobytes(), len(places)) for i in range(0, len(table), 1024) for row in np.ascontiguousarray(table[i: i + 1024])]
     return list(places), number
 
 
@@ -79,9 +79,12 @@ class Automaton:
         made = {u + v for u, v in merges}
         single = [t for t in vocabulary if t not in made and len(t.removesuffix(end) if end else t) == 1]
         tokens, follows = follow_table(single, merges, end)
-        labels, arc = distinct_rows(follows)
-        bits = np.unpackbits(np.frombuffer(b"".join(labels), np.uint8).reshape(len(labels), -1), axis=1, bitorder="little")
-        self.table, state = distinct_rows(np.packbits(bits.T, axis=1, bitorder="little"))
+        rows, arc = distinct_rows(follows)
+        labels = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+        del follows, rows
+        by_state = [np.packbits(np.unpackbits(labels[:, i: i + 128], axis=1, bitorder="little").T, axis=1, bitorder="little")
+                    for i in range(0, labels.shape[1], 128)]
+        self.table, state = distinct_rows(np.concatenate(by_state))
         self.end = end
         self.longest = max(map(len, tokens))
         inner = [t for t in tokens if not end or not t.endswith(end)]

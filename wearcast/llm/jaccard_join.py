@@ -93,15 +93,24 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def signed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, two fingerprints of its set and the set's signatures."""
+    """Per document: doc_id, n_shingles, two fingerprints of its set and the set's signatures.
+
+    A task gives the signatures of equal sets once, with the first of them.
+    """
     ends = band_ends(percent)
+    seen: set[int] = set()  # of one task, which gets its own copy of this function
 
     def sign(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, words)
+        first = np.array([H.mix(s).sum() for s in sets], np.uint64)
+        signs = []
+        for own, f in zip(sets, first.tolist(), strict=True):
+            signs.append(set_signatures(own if f not in seen else own[:0], percent, ends))
+            seen.add(f)
         return {"n_shingles": np.array([len(s) for s in sets], np.int64),
-                "f1": np.array([H.mix(s).sum() for s in sets], np.uint64).view(np.int64),
+                "f1": first.view(np.int64),
                 "f2": np.array([H.mix(s ^ np.uint64(0x5DEECE66D)).sum() for s in sets], np.uint64).view(np.int64),
-                "signatures": _lists([set_signatures(s, percent, ends) for s in sets])}
+                "signatures": _lists(signs)}
 
     return map_texts(docs, sign, "n_shingles long, f1 long, f2 long, signatures array<long>")
 
@@ -174,14 +183,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tile:
     narrow = signed.select("doc_id", "n_shingles", "f1", "f2")
     distinct = cut_lineage(narrow.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "f1", "f2")
                            .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "sets")
-    shared = (signed.select(F.col("doc_id").alias("node"), "signatures")
-              .join(distinct.select("node"), "node", "left_semi").select("node", F.explode("signatures").alias("s")))
-    heads = Window.partitionBy("s").orderBy("node")
-    stars = shared.select("node", F.first("node").over(heads).alias("head")).where("node <> head").distinct()
-    groups = components(stars.select(F.col("head").alias("a"), F.col("node").alias("b")))
+    heads = Window.partitionBy("s").orderBy("f1")
+    stars = (signed.select("f1", F.explode("signatures").alias("s")).select("f1", F.first("f1").over(heads).alias("head"))
+             .where("f1 <> head").distinct())
+    groups = components(stars.select(F.col("head").alias("a"), F.col("f1").alias("b"))).withColumnRenamed("node", "f1")
 
     by_size = Window.partitionBy("root").orderBy("n_shingles", "node")
-    members = cut_lineage(distinct.join(groups, "node").withColumn(
+    members = cut_lineage(distinct.join(groups, "f1").withColumn(
         "tile", F.floor((F.row_number().over(by_size) - 1) / tile)), "members")
     tiles = members.groupBy("root", "tile").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     other = tiles.select("root", F.col("tile").alias("j"), F.col("low").alias("low_j"))

@@ -19,9 +19,9 @@ from wearcast.llm.linear import fit, predict
 from wearcast.session import read_table
 
 #: Texts the linear scorer is trained on: those with the smallest hashes of their doc_id.
-TRAINING_TEXTS = 8000
+TRAINING_TEXTS = 5000
 #: Slots for character trigrams, and levels of each text statistic.
-TRIGRAMS, LEVELS = 4096, 10
+TRIGRAMS, LEVELS = 2048, 10
 #: How much likelier a bad vote is for a bad text than for a good one, at least.
 TRUST = 20.0
 #: For each labeller: the statistic it looks at, good up to the first limit, bad from the second on.
@@ -115,7 +115,7 @@ def features(data: np.ndarray, offsets: np.ndarray, numbers: np.ndarray) -> np.n
     value ^= data[2: full + 2].astype(np.uint32) * np.uint32(0xC2B2AE3D)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     whole = owner[:full] == owner[2:]
-    slot = owner[:full][whole] * TRIGRAMS + (value[whole] >> np.uint32(20))
+    slot = owner[:full][whole] * TRIGRAMS + (value[whole] >> np.uint32(21))
     table = np.bincount(slot, minlength=(len(offsets) - 1) * TRIGRAMS).reshape(-1, TRIGRAMS)
     table = np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
     good, bad = np.array(list(LABELLERS.values())).T
