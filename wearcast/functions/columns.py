@@ -47,8 +47,11 @@ def round_half_even(c: Column, digits: int = 2) -> Column:
 
 
 def shortest_text(c: Column) -> Column:
-    """Shortest round-trip decimal text of a double, e.g. 12.0, 0.31, -0.0."""
-    return c.cast("string")
+    """Shortest round-trip decimal text of a double, e.g. 12.0, 0.31, -0.0, never with an exponent from 1e7 up to 1e17."""
+    whole = F.concat(c.cast("decimal(38,0)").cast("string"), F.lit(".0"))
+    large = (F.abs(c) >= 1e7) & (F.abs(c) < 1e17)
+    digits = F.regexp_replace(F.format_string("%.2f", c), r"0\z", "")
+    return F.when(large & (c == F.rint(c)), whole).when(large, digits).otherwise(c.cast("string"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -25,6 +25,7 @@ from wearcast.plans import preparation as PREP
 from wearcast.plans.feed_features import feed_sensor_features, feed_trajectories
 from wearcast.operators import selectors as SEL
 from wearcast.plans import training as TR
+from wearcast.plans.serve import serve_and_write
 from wearcast.plans.serving import cycle_share_observed, serving_features, serving_inputs
 from wearcast.sources import blend_files as BF
 from wearcast.sources import deployments as DEP
@@ -400,3 +401,10 @@ def blend_weights_io(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the latest valid saved document."""
     return BF.latest_weights(BF.parse_blend_documents(read_table(spark, data_dir, "blend_weight_files")))
+
+
+def serve_rul(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to all scoring requests by the deployed models; written as a table."""
+    return serve_and_write(read_table(spark, data_dir, "score_requests"), current(spark, data_dir),
+                           read_table(spark, data_dir, "model_deployments"), read_table(spark, data_dir, "model_trees"),
+                           new_work_path(spark, "answers"))

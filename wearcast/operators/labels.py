@@ -84,5 +84,5 @@ def audit_truth_counts(test_rows: DataFrame, truth: DataFrame, files: DataFrame)
 
 
 def cycle_share(rul: str = "RUL", cycle: str = "cycle"):
-    """cycle / (cycle + RUL): the share of the failure cycle reached."""
-    return F.col(cycle).cast("double") / (F.col(cycle) + F.col(rul)).cast("double")
+    """cycle / (cycle + RUL): the share of the failure cycle reached; NULL if that is 0."""
+    return F.try_divide(F.col(cycle).cast("double"), (F.col(cycle) + F.col(rul)).cast("double"))

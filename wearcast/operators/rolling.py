@@ -171,10 +171,11 @@ def ewm_local(t: Trajectories, x, decay: float) -> Stage:
     return {"num": num, "den": den}
 
 
-def ewm_combine(t: Trajectories, num: str, den: str, decay: float) -> Column:
+def ewm_combine(t: Trajectories, x: str, num: str, den: str, decay: float) -> Column:
     """Exponential mean: local sums plus the decayed sums of the previous block.
 
-    Older blocks weigh below decay**EWM_BLOCK and are left out.
+    Older blocks weigh below decay**EWM_BLOCK and are left out. NULL on rows
+    without a value, for which ``hold_last`` gives the mean so far.
     """
     before = t.ordered.rowsBetween(Window.unboundedPreceding, -1)
     at_end = F.col(BLK_POS) == F.lit(EWM_BLOCK - 1)
@@ -183,7 +184,7 @@ def ewm_combine(t: Trajectories, num: str, den: str, decay: float) -> Column:
     k = F.pow(F.lit(float(decay)), (F.col(BLK_POS) + 1).cast("double"))
     total_num = F.col(num) + k * carry_num
     total_den = F.col(den) + k * carry_den
-    return F.when(total_den > 0, total_num / total_den)
+    return F.when(F.col(x).isNotNull() & (total_den > 0), total_num / total_den)
 
 
 def complete_slope(t: Trajectories, x, w: int, min_rows: int, counts: Counts | None = None) -> Column:

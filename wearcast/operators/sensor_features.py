@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from wearcast.config import SENSOR_EWM_DECAY
 from wearcast.operators import rolling as R
-from wearcast.operators.trajectory import HOT, POS, Trajectories, first_col
+from wearcast.operators.trajectory import HOT, POS, Trajectories, first_col, hold_last
 
 WINDOWED = {
     "rm": R.rolling_mean, "rs": R.rolling_std, "r_range": R.rolling_range,
@@ -96,11 +96,11 @@ def _feature_sql(f: _Frames, s: str, kind: str, cycle: str) -> str:
                  f"OVER ({f.before}), 0D)" for p in ("n", "d")]
         k = f"pow({d}, CAST({R.BLK_POS} + 1 AS DOUBLE))"
         den = f"(_ed_{s} + {k} * {carry[1]})"
-        return f"CASE WHEN {den} > 0 THEN (_en_{s} + {k} * {carry[0]}) / {den} END"
+        return f"CASE WHEN {x} IS NOT NULL AND {den} > 0 THEN (_en_{s} + {k} * {carry[0]}) / {den} END"
     if kind == "trend50":
         return f"_m50_{s} - lag(_m50_{s}, 1) OVER ({f.ordered})"
     if kind == "cum_drift":
-        return f"({x} - {f.first_value(s)}) / CAST({_q(cycle)} + 1 AS DOUBLE)"
+        return f"try_divide({x} - {f.first_value(s)}, CAST({_q(cycle)} + 1 AS DOUBLE))"
     if kind == "drift_raw":
         return f"{x} - {f.first_value(s)}"
     raise ValueError(f"unknown feature {kind}")
@@ -143,9 +143,10 @@ def add_sensor_features(t: Trajectories, sensors: list[str], kinds: list[str],
             pre.append(f"CASE WHEN count({_q(s)}) OVER ({f.rows(50)}) >= 5 "
                        f"THEN avg({_q(s)}) OVER ({f.rows(50)}) END AS _m50_{s}")
     stages.append(pre)
-    stages.append([f"{_feature_sql(f, s, kind, t.order[0])} AS {_q(f'{s}_{kind}')}"
+    stages.append([f"{_feature_sql(f, s, kind, t.order[0])} AS {_q(f'_ew_{s}' if kind == 'ewm_03' else f'{s}_{kind}')}"
                    for kind in kinds for s in sensors])
     for stage in stages:
         if stage:
             df = df.selectExpr("*", *stage)
-    return df
+    # On a row without a value all weights shrink alike, so the mean stays that of the last row with one.
+    return hold_last(t, df, {f"_ew_{s}": f"{s}_ewm_03" for s in sensors}) if ewm else df

@@ -118,6 +118,23 @@ class Trajectories:
         return df.select(*columns)
 
 
+def hold_last(t: Trajectories, df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add, for each (column, name), the column's last non-NULL value so far in the trajectory.
+
+    In a chunked trajectory the value comes from the chunks before, of which
+    one row each is kept, if the chunk has none yet.
+    """
+    held = df.withColumns({name: F.last(c, ignorenulls=True).over(t.running) for c, name in columns.items()})
+    if not t.has_hot:
+        return held
+    ends = df.where(F.col(HOT) & ~F.col(LEAD)).groupBy(*t.part).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*t.order))).alias(c) for c in columns])
+    before = Window.partitionBy(*t.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*t.part, *[F.last(c, ignorenulls=True).over(before).alias(f"_before{c}") for c in columns])
+    joined = null_safe_join(held, ends, t.part, "left")
+    return joined.withColumns({name: F.coalesce(name, f"_before{c}") for c, name in columns.items()})
+
+
 def split_trajectories(df: DataFrame, keys: list[str], order: list[str], *,
                        first_of: list[str] | tuple = (),
                        chunk_rows: int = DEFAULT_CHUNK_ROWS,

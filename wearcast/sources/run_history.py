@@ -19,14 +19,14 @@ from wearcast.config import READINGS
 
 # Whole-token patterns (Java regex): an integer, and a decimal number with an
 # optional exponent.
-INT_TOKEN = r"^[+-]?[0-9]+$"
-DEC_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_TOKEN = r"^(?i)nan$"
+INT_TOKEN = r"^[+-]?[0-9]+\z"
+DEC_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN_TOKEN = r"^(?i)nan\z"
 # A whole valid line: two integers, then 24 decimals or nan, separated by spaces or tabs.
 VALID_LINE = (r"^[+-]?[0-9]+[ \t]+[+-]?[0-9]+"
-              r"([ \t]+([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))){24}$")
-RUN_FILE = r"^(train|test)_(FD[0-9]+)\.txt$"
-TRUTH_FILE = r"^RUL_(FD[0-9]+)\.txt$"
+              r"([ \t]+([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))){24}\z")
+RUN_FILE = r"^(train|test)_(FD[0-9]+)\.txt\z"
+TRUTH_FILE = r"^RUL_(FD[0-9]+)\.txt\z"
 
 REJECT_COLUMNS = ["file_name", "line_no", "reason", "line"]
 
