@@ -77,3 +77,14 @@ def test_similar_sets_always_share_a_signature():
             common = len(np.intersect1d(one, other))
             if 10 * common >= 9 * (len(one) + len(other) - common):
                 assert np.intersect1d(J.set_signatures(one, 90, ends), J.set_signatures(other, 90, ends)).size
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_possible_members_keeps_every_wanted_row(spark, kind):
+    table = spark.range(20_000).selectExpr(f"cast(id AS {kind}) AS node", "id AS own_value")
+    wanted = table.where("own_value % 97 = 0").select("node")
+    kept = J.possible_members(table, wanted, "node")
+    assert kept.columns == table.columns
+    assert kept.join(wanted, "node", "left_semi").count() == wanted.count()
+    assert kept.count() < 2 * wanted.count()
+    assert J.possible_members(table, wanted.limit(0), "node").count() == 0

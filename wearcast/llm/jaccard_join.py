@@ -27,6 +27,8 @@ from wearcast.session import cut_lineage, read_table
 PIECES = 3
 #: Signatures of fewer elements are weak: sets without much in common share them.
 WEAK = 2
+#: Rows of the broadcast bit table in ``possible_members``, with 64 bits each.
+BIT_ROWS = 1 << 20
 
 
 def band_ends(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -163,6 +165,20 @@ def _compare(words: int, percent: int):
     return run
 
 
+def possible_members(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is in ``wanted``, and some others whose hash value is the same.
+
+    Placed before a join, it keeps most texts that the join would drop out of
+    the shuffle. The bit table that is broadcast has ``BIT_ROWS`` rows at most;
+    the more keys are wanted, the more other rows pass.
+    """
+    row = F.expr(f"xxhash64(`{key}`) & {BIT_ROWS - 1}")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(`{key}`), 58) AS int))")
+    bits = wanted.groupBy(row.alias("bit_row")).agg(F.bit_or(bit).alias("bits"))
+    marked = table.withColumns({"own_row": row, "own_bit": bit})
+    return marked.join(F.broadcast(bits), F.expr("own_row = bit_row AND (bits & own_bit) <> 0"), "left_semi").select(table.columns)
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tile: int = 512) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent``/100 or more.
 
@@ -196,7 +212,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tile:
     pairs = (tiles.join(other, "root").where(f"tile <= j AND low_j * {percent} <= high * 100")
              .select("root", F.col("tile").alias("i"), "j"))
     sides = pairs.select("root", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("tile"))
-    texts = docs.withColumnRenamed("doc_id", "node").join(members.select("node", "root", "tile", "copies"), "node")
+    texts = (possible_members(docs.withColumnRenamed("doc_id", "node"), members, "node")
+             .join(members.select("node", "root", "tile", "copies"), "node"))
     found = cut_lineage(texts.join(sides, ["root", "tile"]).groupBy("root", "i", "j")
                         .applyInArrow(_compare(words, percent), "node long, root long, links long"), "links")
 
