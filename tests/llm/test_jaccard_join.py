@@ -88,3 +88,18 @@ def test_possible_members_keeps_every_wanted_row(spark, kind):
     assert kept.join(wanted, "node", "left_semi").count() == wanted.count()
     assert kept.count() < 2 * wanted.count()
     assert J.possible_members(table, wanted.limit(0), "node").count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 7, 1 << 12])
+def test_remembered_signatures_lose_no_connection(size):
+    rng = np.random.default_rng(9)
+    shared = J.SharedSignatures(size)
+    given, links = {}, []
+    for owner in range(1, 80):
+        signs = np.unique(rng.integers(0, 150, 6).astype(np.uint64))
+        new, earlier = shared.split(signs, owner)
+        for s in new.tolist():
+            given.setdefault(s, []).append(owner)
+        assert all(any(e in given[s] for e in earlier.tolist()) for s in set(signs.tolist()) - set(new.tolist()))
+        links += earlier.tolist()
+    assert size == 1 or links

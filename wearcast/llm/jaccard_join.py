@@ -11,6 +11,7 @@ that are connected by shared signatures are compared, exactly.
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,8 @@ from wearcast.session import cut_lineage, read_table
 PIECES = 3
 #: Signatures of fewer elements are weak: sets without much in common share them.
 WEAK = 2
+#: Signatures that a task remembers, to link texts that share one without shuffling it again.
+REMEMBERED = 1 << 20
 #: Rows of the broadcast bit table in ``possible_members``, with 64 bits each.
 BIT_ROWS = 1 << 20
 
@@ -94,27 +97,54 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum([len(x) for x in arrays])).astype(np.int32), flat.view(np.int64))
 
 
+class SharedSignatures:
+    """The signatures that one task gave last, each with the set that had it.
+
+    A frequent signature thus leaves a task a few times at most, however many
+    of its texts share it. The memory has a fixed size: a forgotten signature
+    is given again.
+    """
+
+    def __init__(self, size: int = REMEMBERED):
+        self.signs, self.owners = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+
+    def split(self, signs: np.ndarray, owner: int) -> tuple[np.ndarray, np.ndarray]:
+        """The signatures not remembered, which now are, and the earlier sets that had the others."""
+        at = (signs % np.uint64(len(self.signs))).astype(np.int64)
+        known = (self.signs[at] == signs) & (self.owners[at] != 0)
+        earlier = np.unique(self.owners[at[known]])
+        self.signs[at[~known]], self.owners[at[~known]] = signs[~known], owner
+        return signs[~known], earlier
+
+
 def signed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, two fingerprints of its set and the set's signatures.
+    """Per document: doc_id, n_shingles, two fingerprints of its set, the set's signatures and ``earlier``.
 
     A task gives the signatures of equal sets once, with the first of them.
+    ``earlier`` has first fingerprints of sets of the same task that gave
+    signatures which this set has too and which are left out here.
     """
     ends = band_ends(percent)
     seen: set[int] = set()  # of one task, which gets its own copy of this function
+    shared = []
 
     def sign(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, words)
         first = np.array([H.mix(s).sum() for s in sets], np.uint64)
-        signs = []
+        if not shared:
+            shared.append(SharedSignatures())
+        signs, earlier = [], []
         for own, f in zip(sets, first.tolist(), strict=True):
-            signs.append(set_signatures(own if f not in seen else own[:0], percent, ends))
+            new, known = shared[0].split(set_signatures(own if f not in seen else own[:0], percent, ends), f)
+            signs.append(new)
+            earlier.append(known)
             seen.add(f)
         return {"n_shingles": np.array([len(s) for s in sets], np.int64),
                 "f1": first.view(np.int64),
                 "f2": np.array([H.mix(s ^ np.uint64(0x5DEECE66D)).sum() for s in sets], np.uint64).view(np.int64),
-                "signatures": _lists(signs)}
+                "signatures": _lists(signs), "earlier": _lists(earlier)}
 
-    return map_texts(docs, sign, "n_shingles long, f1 long, f2 long, signatures array<long>")
+    return map_texts(docs, sign, "n_shingles long, f1 long, f2 long, signatures array<long>, earlier array<long>")
 
 
 def common_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 8192) -> np.ndarray:
@@ -179,6 +209,21 @@ def possible_members(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     return marked.join(F.broadcast(bits), F.expr("own_row = bit_row AND (bits & own_bit) <> 0"), "left_semi").select(table.columns)
 
 
+def with_tiles(members: DataFrame, percent: int, tile: int) -> DataFrame:
+    """Add ``tile`` to the members (root, node, n_shingles) of candidate groups: about ``tile`` texts share one.
+
+    A group of up to ``tile`` texts is one tile. A larger one is cut by size
+    band and then by hash, so that no task has to sort a whole group.
+    """
+    members = cut_lineage(members.withColumn("band", F.floor(F.log("n_shingles") / math.log(100 / percent))), "members")
+    group = Window.partitionBy("root")  # one row for each size band
+    cuts = (members.groupBy("root", "band").agg(F.count("*").alias("held"))
+            .select("root", "band", F.ceil(F.col("held") / tile).alias("cuts"), (F.sum("held").over(group) <= tile).alias("small")))
+    number = F.shiftleft("band", 32) + F.pmod(F.xxhash64("node"), "cuts")
+    return cut_lineage(members.join(cuts, ["root", "band"]).withColumn("tile", F.when(F.col("small"), 0).otherwise(number))
+                       .drop("band", "cuts", "small"), "tiles")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tile: int = 512) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent``/100 or more.
 
@@ -189,9 +234,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tile:
     Other columns are not read.
 
     Equal sets are compared once. Texts connected by shared signatures form a
-    candidate group; its members are compared in tiles of ``tile`` texts,
-    ordered by set size, so that a large group is spread over many tasks and
-    tiles of too different sizes are skipped. Only one row per text and tile
+    candidate group; its members are compared in tiles of about ``tile`` texts
+    of similar size, so that a large group is spread over many tasks and tiles
+    of too different sizes are skipped. Only one row per text and tile
     pair leaves a task.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -201,12 +246,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tile:
                            .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "sets")
     heads = Window.partitionBy("s").orderBy("f1")
     stars = (signed.select("f1", F.explode("signatures").alias("s")).select("f1", F.first("f1").over(heads).alias("head"))
-             .where("f1 <> head").distinct())
+             .union(signed.select("f1", F.explode("earlier"))).where("f1 <> head").distinct())
     groups = components(stars.select(F.col("head").alias("a"), F.col("f1").alias("b"))).withColumnRenamed("node", "f1")
 
-    by_size = Window.partitionBy("root").orderBy("n_shingles", "node")
-    members = cut_lineage(distinct.join(groups, "f1").withColumn(
-        "tile", F.floor((F.row_number().over(by_size) - 1) / tile)), "members")
+    members = with_tiles(distinct.join(groups, "f1"), percent, tile)
     tiles = members.groupBy("root", "tile").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     other = tiles.select("root", F.col("tile").alias("j"), F.col("low").alias("low_j"))
     pairs = (tiles.join(other, "root").where(f"tile <= j AND low_j * {percent} <= high * 100")
