@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -27,3 +29,12 @@ def test_one_request_gets_the_same_answer_alone_and_with_others(spark, sf0001):
     for request in answers[answers.RUL_pred.notna()].index[:2]:
         alone = serve_requests(requests.where(F.col("request_id") == int(request)), current, deployments, trees).first()
         assert abs(alone.RUL_pred - answers.RUL_pred[request]) < 1e-9
+
+
+def test_a_sensor_missing_from_the_feed_counts_as_zero(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_table(spark, sf0001, "telemetry_feed").where("unit % 5 = 0").drop("s21", "setting3").write.parquet(f"{folder}/telemetry_feed.parquet")
+    rows = J.serving_features_job(spark, folder)
+    assert rows.count() > 0
+    assert rows.where("sensors[20] <> 0 OR rm_5[20] <> 0 OR setting3 IS NOT NULL").count() == 0
+    assert rows.where("sensors[1] > 0").count() > 0

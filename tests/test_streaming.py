@@ -61,6 +61,18 @@ def test_drops_replace_and_skip(spark, sf0001):
     assert table.read().count() == n == J.labelled(spark, sf0001).count()
 
 
+def test_files_outside_any_folder_are_loaded(spark):
+    run = " ".join(["7", "{}"] + ["0.5"] * 24)  # made-up readings
+    lines = spark.createDataFrame(
+        [(f, i, run.format(i)) for f in ("train_FD001.txt", "late/train_FD001.txt") for i in (1, 2)],
+        "file_name string, line_no long, line string")
+    table = DropTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert table.read().count() == 0
+    assert table.load(lines, ["late"]) == ["late"]
+    assert table.load(lines) == [""]
+    assert sorted((r.folder, r.cycle, r.RUL) for r in table.read().collect()) == [("", 1, 1), ("", 2, 0), ("late", 1, 1), ("late", 2, 0)]
+
+
 def _split_feed(spark, sf0001, parts=6):
     # The feed's own rows, written as several files in arrival order so the stream sees several batches.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"

@@ -26,7 +26,7 @@ from wearcast.plans.feed_features import feed_sensor_features, feed_trajectories
 from wearcast.operators import selectors as SEL
 from wearcast.plans import training as TR
 from wearcast.plans.serve import serve_and_write
-from wearcast.plans.serving import cycle_share_observed, serving_features, serving_inputs
+from wearcast.plans.serving import conform_readings, cycle_share_observed, serving_features, serving_inputs
 from wearcast.sources import blend_files as BF
 from wearcast.sources import deployments as DEP
 from wearcast.session import cut_lineage, new_work_path, read_table
@@ -62,6 +62,12 @@ def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None
     return current_readings(read_table(spark, data_dir, "telemetry_feed"), keep)
 
 
+def serving_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings for serving, where the feed may lack sensor or setting columns."""
+    feed = read_table(spark, data_dir, "telemetry_feed")
+    return current_readings(conform_readings(feed, ("reading_id", "recorded_at", "received_at")))
+
+
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return PREP.labelled_rows(source_lines(spark, data_dir))
 
@@ -295,7 +301,7 @@ def op_mode_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving feature table; also written to the shared folder."""
-    return persisted(spark, serving_features(current(spark, data_dir, READINGS)), "serving_features")
+    return persisted(spark, serving_features(serving_readings(spark, data_dir)), "serving_features")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +379,7 @@ def global_deployment(deployments: DataFrame) -> dict:
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving features arranged as the first global model's input vector."""
     dep = global_deployment(read_table(spark, data_dir, "model_deployments"))
-    wide = serving_inputs(serving_features(current(spark, data_dir, READINGS)))
+    wide = serving_inputs(serving_features(serving_readings(spark, data_dir)))
     return wide.select(*ROW, F.lit(dep["deploy_id"]).cast("bigint").alias("deploy_id"),
                        SEL.align_inputs(wide, dep["features"]).alias("x"))
 
@@ -405,6 +411,6 @@ def saved_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to all scoring requests by the deployed models; written as a table."""
-    return serve_and_write(read_table(spark, data_dir, "score_requests"), current(spark, data_dir),
+    return serve_and_write(read_table(spark, data_dir, "score_requests"), serving_readings(spark, data_dir),
                            read_table(spark, data_dir, "model_deployments"), read_table(spark, data_dir, "model_trees"),
                            new_work_path(spark, "answers"))

@@ -33,14 +33,15 @@ def sample_weights(scoped: DataFrame, label: str = "RUL_clip", alpha: float = 1.
                    eps: float = 1e-9, guard_nonpositive: bool = False) -> DataFrame:
     """weight = 1 + alpha * (1 - label / (max label in scope + eps)).
 
-    The per-scope maximum is a keyed aggregate joined back on the scope.
+    The per-scope maximum is one row for each fleet and one for all, so it is
+    broadcast and the rows stay where they are.
     With ``guard_nonpositive`` a scope whose maximum is <= 0 weighs 1.
     """
     top = scoped.groupBy("scope").agg(F.max(label).alias("_top"))
     w = F.lit(1.0) + F.lit(alpha) * (F.lit(1.0) - F.col(label) / (F.col("_top") + F.lit(eps)))
     if guard_nonpositive:
         w = F.when(F.col("_top") <= 0, F.lit(1.0)).otherwise(w)
-    return scoped.join(top, "scope").withColumn("weight", w).drop("_top")
+    return scoped.join(F.broadcast(top), "scope").withColumn("weight", w).drop("_top")
 
 
 def group_hash(group: str, seed: int = SPLIT_SEED) -> Column:

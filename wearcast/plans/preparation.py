@@ -45,8 +45,9 @@ def file_inventory(source_lines: DataFrame) -> DataFrame:
 
 
 def prepare_fleets(source_lines: DataFrame) -> Prepared:
-    runs = parse_run_lines(source_lines)
-    truth = parse_truth_lines(source_lines)
+    """Labelled rows and side outputs; the text is parsed once, into Parquet tables that all of them read."""
+    runs = parse_run_lines(source_lines, stored=True)
+    truth = parse_truth_lines(source_lines, stored=True)
     train = runs.rows.where(F.col("split") == "train")
     test = runs.rows.where(F.col("split") == "test")
     labelled = L.label_run_to_failure(train).select(*L.LABELLED_COLUMNS).unionByName(

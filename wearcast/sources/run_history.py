@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.config import READINGS
+from wearcast.session import cut_lineage
 
 # Whole-token patterns (Java regex): an integer, and a decimal number with an
 # optional exponent.
@@ -50,12 +51,13 @@ def _clean(line: str) -> F.Column:
     return F.regexp_replace(no_cr, r"^[ \t]+|[ \t]+$", "")
 
 
-def parse_run_lines(source_lines: DataFrame) -> Parsed:
+def parse_run_lines(source_lines: DataFrame, stored: bool = False) -> Parsed:
     """Typed readings from train and test files.
 
     A line is valid with exactly 26 whitespace-separated tokens: two integers
     (unit, cycle) and 24 decimals or ``nan`` (any case, read as NULL). Blank
-    lines vanish; every other invalid line is a reject.
+    lines vanish; every other invalid line is a reject. With ``stored`` the
+    lines are parsed once into a Parquet table, which both results read.
     """
     df = _file_parts(source_lines).where(F.col("_base").rlike(RUN_FILE))
     df = (df.withColumn("split", F.regexp_extract("_base", RUN_FILE, 1))
@@ -75,28 +77,37 @@ def parse_run_lines(source_lines: DataFrame) -> Parsed:
          .when(n != 26, F.concat(F.lit("expected 26 tokens, found "), n.cast("string")))
          .when(~ints_ok, F.lit("unit or cycle is not an integer"))
          .otherwise(F.lit("setting or sensor is not a number")))
-    rejects = (df.where(F.col("_reason").isNotNull())
-                 .select("file_name", "line_no", F.col("_reason").alias("reason"), "line"))
-    good = df.where(F.col("_reason").isNull())
     values = []
     for i, name in enumerate(READINGS):
         tok = F.get("_tok", i + 2)
         values.append(F.when(F.lower(tok) == F.lit("nan"), F.lit(None).cast("double"))
-                      .otherwise(tok.cast("double")).alias(name))
-    rows = good.select(
+                      .otherwise(tok.try_cast("double")).alias(name))
+    typed = df.select(
         "split", "folder", "dataset", F.col("line_no").cast("bigint").alias("line_no"),
-        F.get("_tok", 0).cast("bigint").alias("unit"),
-        F.get("_tok", 1).cast("bigint").alias("cycle"),
-        *values)
-    return Parsed(rows, rejects)
+        F.get("_tok", 0).try_cast("bigint").alias("unit"),
+        F.get("_tok", 1).try_cast("bigint").alias("cycle"),
+        *values, *_reject_columns())
+    return _parsed(typed, stored)
 
 
-def parse_truth_lines(source_lines: DataFrame) -> Parsed:
+def _reject_columns() -> list[F.Column]:
+    """The reason why a line is a reject, and its text then."""
+    return ["file_name", F.col("_reason").alias("reason"), F.when(F.col("_reason").isNotNull(), F.col("line")).alias("line")]
+
+
+def _parsed(typed: DataFrame, stored: bool) -> Parsed:
+    if stored:
+        typed = cut_lineage(typed, "parsed_lines")
+    return Parsed(typed.where("reason IS NULL").drop("file_name", "reason", "line"),
+                  typed.where("reason IS NOT NULL").select(*REJECT_COLUMNS))
+
+
+def parse_truth_lines(source_lines: DataFrame, stored: bool = False) -> Parsed:
     """Remaining life per cut-short unit, keyed by position in its truth file.
 
     ``ordinal`` is the 1-based position of a kept line among the file's kept
     lines in line order. The window runs per file; a truth file has one line
-    per test unit of that file.
+    per test unit of that file. ``stored`` is as for run lines.
     """
     df = _file_parts(source_lines).where(F.col("_base").rlike(TRUTH_FILE))
     df = (df.withColumn("dataset", F.regexp_extract("_base", TRUTH_FILE, 1))
@@ -106,11 +117,7 @@ def parse_truth_lines(source_lines: DataFrame) -> Parsed:
             .withColumn("_reason",
                         F.when(~F.col("_text").rlike(INT_TOKEN), F.lit("not one integer"))
                          .when(F.col("_val").isNull(), F.lit("integer out of range"))))
-    rejects = (df.where(F.col("_reason").isNotNull())
-                 .select("file_name", "line_no", F.col("_reason").alias("reason"), "line"))
+    parsed = _parsed(df.select("folder", "dataset", "line_no", F.col("_val").alias("rul_at_end"), *_reject_columns()), stored)
     w = Window.partitionBy("folder", "dataset").orderBy("line_no")
-    rows = (df.where(F.col("_reason").isNull())
-              .select("folder", "dataset",
-                      F.row_number().over(w).cast("bigint").alias("ordinal"),
-                      F.col("_val").alias("rul_at_end")))
-    return Parsed(rows, rejects)
+    rows = parsed.rows.select("folder", "dataset", F.row_number().over(w).cast("bigint").alias("ordinal"), "rul_at_end")
+    return Parsed(rows, parsed.rejects)
