@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies, and all without one."""
-    classes = jaccard_join.similar_documents(docs, words=5, percent=90)
+    classes = jaccard_join.similar_documents(docs, words=5, percent=80)
     copies = classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

@@ -66,17 +66,31 @@ def test_empty_table_and_null_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (1, 1), (1, 1)]
 
 
-def test_similar_sets_always_share_a_signature():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_always_share_a_signature(percent):
     rng = np.random.default_rng(5)
-    ends = J.band_ends(90)
     for size in (3, 11, 19, 60, 700):
         for _ in range(60):
             one = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
-            gone = rng.integers(0, max(1, size // 19) + 1)
-            other = np.unique(np.append(one[gone:], rng.integers(0, 1 << 63, size // 20).astype(np.uint64)))
+            gone = rng.integers(0, max(1, size * (100 - percent) // 190) + 1)
+            other = np.unique(np.append(one[gone:], rng.integers(0, 1 << 63, size * (100 - percent) // 200).astype(np.uint64)))
             common = len(np.intersect1d(one, other))
-            if 10 * common >= 9 * (len(one) + len(other) - common):
-                assert np.intersect1d(J.set_signatures(one, 90, ends), J.set_signatures(other, 90, ends)).size
+            if 100 * common >= percent * (len(one) + len(other) - common):
+                token = np.concatenate([one, other])
+                _, place, held = np.unique(token, return_inverse=True, return_counts=True)
+                held = held[place] * (1 + token % np.uint64(7)).astype(int)  # as if further sets had some of them
+                owner = np.repeat([0, 1], [len(one), len(other)])
+                some = held > 1
+                sizes = np.array([len(one), len(other)])
+                owner, token = J.first_shared(sizes, owner[some], token[some], held[some], percent)
+                assert np.intersect1d(token[owner == 0], token[owner == 1]).size
+
+
+def test_texts_with_a_common_passage_only_are_no_candidates(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, passage + "".join(f" w{i}x{k}" for k in range(30))) for i in range(50)], "doc_id long, text string")
+    assert J.signed_sets(docs, 5, 80, 3).count() == 0
+    assert J.signed_sets(docs.union(docs.selectExpr("doc_id + 100", "concat(text, ' end')")), 5, 80, 3).count() == 100
 
 
 @pytest.mark.parametrize("kind", ["long", "string"])

@@ -1,0 +1,16 @@
+"""Stages of the corpus pipeline on small made-up texts."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_near_copies_from_a_similarity_of_four_fifths_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles of five words
+    close, far = words.copy(), words.copy()
+    close[50] = "x"  # 95 shingles in common of 105
+    close[90] = "y"  # 90 of 110: a similarity of 0.82
+    for i in (10, 50, 90):
+        far[i] = f"z{i}"  # 85 of 115: 0.74 (and less with the other copy)
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(close)), (3, " ".join(far))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]

@@ -1,12 +1,11 @@
-"""Find texts whose word n-gram sets are nearly equal, by signatures on a partitioned feature domain.
-
-Two sets of sizes x and y with a Jaccard similarity of at least t differ in at
-most (x + y)(1 - t)/(1 + t) elements. Sets are put in bands of similar size,
-and for each band the range of hash values is cut into parts: so many that
-similar sets must have some parts with at most one difference. Each part is
-cut again, and leaving out one piece at a time gives signatures, of which one
-must then be equal. So similar sets always share a signature, and only sets
-that are connected by shared signatures are compared, exactly.
+"""Find texts whose word n-gram sets are nearly equal, by the rarest n-grams that they share.
+
+All n-grams are put in one order, those of the fewest texts first. If two sets
+have a Jaccard similarity of at least t, the first n-gram in that order which
+they share is within the first (1 - t) of both, give or take one. An n-gram of
+one text only links it with nothing, so a text with enough of its own has no
+candidates at all. Only sets that are connected by such early shared n-grams
+are compared, exactly.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,63 +24,14 @@ from wearcast.llm.batches import map_texts, pieces
 from wearcast.llm.components import components, local_roots
 from wearcast.session import cut_lineage, read_table
 
-#: Pieces of a part; each signature leaves one of them out.
-PIECES = 3
-#: Signatures of fewer elements are weak: sets without much in common share them.
-WEAK = 2
+#: Bytes of text whose n-grams are dealt out together, and n-grams that are counted together.
+DEALT_BYTES, COUNTED = 1 << 23, 1 << 22
 #: Signatures that a task remembers, to link texts that share one without shuffling it again.
 REMEMBERED = 1 << 20
 #: Rows of the broadcast bit table in ``possible_members``, with 64 bits each.
 BIT_ROWS = 1 << 20
 
 
-def band_ends(percent: int, largest: int = 1 << 40) -> np.ndarray:
-    """The largest set size of each size band; similar sets are in the same or in neighbouring bands."""
-    ends = [0]
-    while ends[-1] < largest:
-        ends.append((ends[-1] + 1) * 100 // percent)
-    return np.array(ends)
-
-
-def band_parts(end: int, percent: int) -> tuple[int, int]:
-    """Parts of the hash range for sets of up to ``end`` elements, and the spare ones among them.
-
-    Similar sets have more parts with at most one difference than there are
-    spare parts.
-    """
-    needed = 2 * end * (100 - percent) // (100 + percent) // 2 + 1
-    spare = needed // 12
-    return needed + spare, spare
-
-
-def set_signatures(shingles: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarray:
-    """The signatures of one set, given as sorted distinct hashes: for its own size band and the next.
-
-    A set with no more weak parts than there are spare ones leaves its weak
-    signatures out. Of the parts that then agree with a similar set, at least
-    one is not weak for either.
-    """
-    if not len(shingles):
-        return np.zeros(0, np.uint64)
-    band = int(np.searchsorted(ends, len(shingles)))
-    total = np.append(np.uint64(0), np.cumsum(H.mix(shingles)))
-    made = []
-    for b in (band, band + 1):
-        parts, spare = band_parts(int(ends[b]), percent)
-        if 2 * int(ends[b]) * (100 - percent) < 100 + percent:  # similar sets of this band are equal
-            made.append(H.mix(total[-1:] + np.uint64(b)))
-            continue
-        cuts = parts * PIECES
-        edges = (np.arange(1, cuts) * (2.0 ** 64 / cuts)).astype(np.uint64)
-        at = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
-        piece, held = np.diff(total[at]).reshape(parts, PIECES), np.diff(at).reshape(parts, PIECES)
-        name = (np.arange(cuts) + (b << 40)).astype(np.uint64).reshape(parts, PIECES)
-        signs = H.mix(piece.sum(axis=1, keepdims=True) - piece + H.mix(name))
-        weak = held.sum(axis=1, keepdims=True) - held < WEAK
-        made.append(signs[~weak] if weak.any(axis=1).sum() <= spare else signs.ravel())
-    return np.concatenate(made)
-
-
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its word n-grams, A-Z in lower case."""
     data, offsets = H.text_bytes(texts)
@@ -117,34 +68,124 @@ class SharedSignatures:
         return signs[~known], earlier
 
 
-def signed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, two fingerprints of its set, the set's signatures and ``earlier``.
+def fingerprints(sets: list[np.ndarray], salt: int = 0) -> np.ndarray:
+    return np.array([H.mix(s ^ np.uint64(salt)).sum() for s in sets], np.uint64).view(np.int64)
 
-    A task gives the signatures of equal sets once, with the first of them.
-    ``earlier`` has first fingerprints of sets of the same task that gave
-    signatures which this set has too and which are left out here.
-    """
-    ends = band_ends(percent)
-    seen: set[int] = set()  # of one task, which gets its own copy of this function
-    shared = []
 
-    def sign(texts: pa.Array) -> dict:
+def measured_sets(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: doc_id, n_shingles and two fingerprints of its set."""
+
+    def measure(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, words)
-        first = np.array([H.mix(s).sum() for s in sets], np.uint64)
+        return {"n_shingles": np.array([len(s) for s in sets], np.int64), "f1": fingerprints(sets), "f2": fingerprints(sets, 0x5DEECE66D)}
+
+    return map_texts(docs, measure, "n_shingles long, f1 long, f2 long")
+
+
+def _dealt(words: int, buckets: int):
+    """Deal the shingles of texts to buckets by hash: one row for each bucket and run of texts.
+
+    ``owner`` has each shingle's place in ``sets``, the first fingerprints of
+    the run's sets, which come in a row with a negative bucket of its own.
+    """
+
+    def run(batches):
+        seen: set[int] = set()
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for piece in pieces(batch, limit=DEALT_BYTES):
+                sets = shingle_sets(piece.column("text"), words)
+                new = {}
+                for f, own in zip(fingerprints(sets).tolist(), sets, strict=True):
+                    if len(own) and f not in seen:
+                        new[f] = own
+                        seen.add(f)
+                if not new:
+                    continue
+                sizes = np.array([len(s) for s in new.values()], np.int32)
+                shingles = H.mix(np.concatenate(list(new.values())))
+                bucket = (shingles >> np.uint64(32)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+                token = shingles.astype(np.uint32)[order]
+                ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+                rows = [(number, -1 - number, sizes.tobytes(), np.array(list(new), np.int64).tobytes())]
+                rows += [(number, b, owner[i:j].tobytes(), token[i:j].tobytes()) for b, (i, j) in enumerate(pairwise(ends.tolist())) if i < j]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["run", "bucket", "owner", "token"])
+                number += 1
+
+    return run
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """For one bucket: the shingles that several sets have, with the number of these sets."""
+    if table.column("bucket")[0].as_py() < 0:
+        return table.append_column("held", pa.array([b""] * len(table), pa.binary()))
+    tokens = [np.frombuffer(x, np.uint32) for x in table.column("token").to_pylist()]
+    _, place, held = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    held = held.astype(np.int32)[place]
+    made, start = [], 0
+    for own, token in zip(table.column("owner").to_pylist(), tokens, strict=True):
+        count = held[start: start + len(token)]
+        start += len(token)
+        some = count > 1
+        made.append((np.frombuffer(own, np.int32)[some].tobytes(), token[some].tobytes(), count[some].tobytes()))
+    owner, token, count = (pa.array(x, pa.binary()) for x in zip(*made, strict=True))
+    return pa.table({"run": table.column("run"), "bucket": table.column("bucket"), "owner": owner, "token": token, "held": count})
+
+
+def first_shared(sizes: np.ndarray, owner: np.ndarray, token: np.ndarray, held: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the shingles that several sets have, those by which similar sets are found, and the set each one is of.
+
+    ``sizes`` counts all shingles of each set. Those not given in ``token``
+    are its own alone and come first in the order.
+    """
+    order = np.lexsort((token, held, owner))
+    owner, token = owner[order], token[order]
+    shared = np.bincount(owner, minlength=len(sizes))
+    rank = np.arange(len(owner)) - np.repeat(np.cumsum(shared) - shared, shared)
+    early = sizes - (percent * sizes.astype(np.int64) + 99) // 100 + 1
+    chosen = rank < (early - (sizes - shared))[owner]
+    return owner[chosen], token[chosen]
+
+
+def _signed(percent: int):
+    """For one run of texts: the signatures of its sets that may be similar to others."""
+    shared = []  # of one task, which gets its own copy of this function
+
+    def run(table: pa.Table) -> pa.Table:
         if not shared:
             shared.append(SharedSignatures())
+        bucket = table.column("bucket").to_numpy()
+        at = int(np.flatnonzero(bucket < 0)[0])
+        sizes, sets = np.frombuffer(table.column("owner")[at].as_py(), np.int32), np.frombuffer(table.column("token")[at].as_py(), np.int64)
+        rest = table.filter(pa.array(bucket >= 0))
+        owner, token, held = (np.frombuffer(b"".join(rest.column(c).to_pylist()), kind) for c, kind in (("owner", np.int32), ("token", np.uint32), ("held", np.int32)))
+        counts = [len(x) // 4 for x in rest.column("token").to_pylist()]
+        token = np.repeat(bucket[bucket >= 0].astype(np.uint64) << np.uint64(32), counts) | token
+        owner, token = first_shared(sizes, owner, token, held, percent)
+        some, starts = np.unique(owner, return_index=True)
         signs, earlier = [], []
-        for own, f in zip(sets, first.tolist(), strict=True):
-            new, known = shared[0].split(set_signatures(own if f not in seen else own[:0], percent, ends), f)
+        for i, (a, b) in zip(some.tolist(), pairwise([*starts.tolist(), len(owner)]), strict=True):
+            new, known = shared[0].split(H.mix(np.unique(token[a:b])), sets[i].astype(np.uint64))
             signs.append(new)
             earlier.append(known)
-            seen.add(f)
-        return {"n_shingles": np.array([len(s) for s in sets], np.int64),
-                "f1": first.view(np.int64),
-                "f2": np.array([H.mix(s ^ np.uint64(0x5DEECE66D)).sum() for s in sets], np.uint64).view(np.int64),
-                "signatures": _lists(signs), "earlier": _lists(earlier)}
+        return pa.table({"f1": sets[some], "signatures": _lists(signs), "earlier": _lists(earlier)})
+
+    return run
+
 
-    return map_texts(docs, sign, "n_shingles long, f1 long, f2 long, signatures array<long>, earlier array<long>")
+def signed_sets(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
+    """Signatures of the sets that may be similar to others: f1 (first fingerprint), signatures and ``earlier``.
+
+    Similar sets have a signature in common. ``earlier`` has first fingerprints
+    of sets of the same task that gave signatures which this set has too and
+    which are left out here.
+    """
+    columns = "run long, bucket long, owner binary, token binary"
+    dealt = docs.select("text").mapInArrow(_dealt(words, buckets), columns)
+    repeated = dealt.groupBy("bucket").applyInArrow(_repeated, f"{columns}, held binary")
+    return repeated.groupBy("run").applyInArrow(_signed(percent), "f1 long, signatures array<long>, earlier array<long>")
 
 
 def common_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 8192) -> np.ndarray:
@@ -240,8 +281,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, tile:
     pair leaves a task.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    signed = cut_lineage(signed_sets(docs, words, percent), "signatures")
-    narrow = signed.select("doc_id", "n_shingles", "f1", "f2")
+    narrow = cut_lineage(measured_sets(docs, words), "measures")
+    shingles = narrow.agg(F.sum("n_shingles")).first()[0] or 0
+    signed = cut_lineage(signed_sets(docs.where("doc_id IS NOT NULL"), words, percent, shingles // COUNTED + 1), "signatures")
     distinct = cut_lineage(narrow.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "f1", "f2")
                            .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "sets")
     heads = Window.partitionBy("s").orderBy("f1")
