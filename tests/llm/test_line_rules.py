@@ -46,3 +46,13 @@ def test_removes_frequent_lines_of_a_host_and_rejects_depleted_documents(spark):
     assert all(not got[100 + i].kept and got[100 + i].text == f"short end {i}" for i in range(3))
     assert all(got[200 + i].removed_lines == 0 for i in range(3))
     assert R.apply_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_a_line_of_few_in_a_hundred_documents_is_removed_and_copies_count_once(spark):
+    own = [" ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(25)) for i in range(300)]
+    rows = [(i, own[i] + ("\nSubscribe to our letter" if i < 25 else ""), "a") for i in range(299)]
+    rows += [(1000 + i, own[299], "a") for i in range(30)]
+    got = {r.doc_id: r for r in R.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert len(got) == len(rows) and all(r.kept for r in got.values())
+    assert all(got[i].text == own[i] and got[i].removed_lines == (i < 25) for i in range(299))
+    assert all(got[1000 + i].removed_lines == 0 for i in range(30))

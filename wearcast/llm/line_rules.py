@@ -1,6 +1,6 @@
 """Quality rules on words and lines, with DataFrame and SQL functions only.
 
-Lines that a large share of a host's documents have (menus, notices) are
+Lines that many different documents of a host have (menus, notices) are
 removed, and documents that lose most of their text are rejected. Base rules
 look at each text alone.
 """
@@ -35,20 +35,20 @@ COVERED = f"""coalesce(aggregate(repeated, struct(0L AS n, 0 AS end),
     (a, i) -> struct(a.n + i + {WINDOW} - greatest(a.end, i) AS n, i + {WINDOW} AS end), a -> a.n), 0L)"""
 
 
-def frequent_lines(docs: DataFrame, share: float, least: int) -> DataFrame:
-    """Per host (source) the hashes of the lines that at least ``share`` of its documents have, and no fewer than ``least``.
+def frequent_lines(docs: DataFrame, least: int) -> DataFrame:
+    """For each text (host, own_text) that has some, the hashes of its lines that ``least`` or more different texts of its host have.
 
-    A host can have no more such lines than its documents have on average,
-    divided by ``share``.
+    Copies of one text count once.
     """
-    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("documents"))
-    lines = docs.selectExpr("source", f"explode(array_distinct(transform({LINES}, l -> {SAME_LINE}))) AS line")
-    return (lines.groupBy("source", "line").count().where(F.col("count") >= least)
-            .join(hosts, F.col("source") == F.col("host")).where(F.col("count") >= share * F.col("documents"))
-            .groupBy("host").agg(F.collect_set("line").alias("frequent")))
+    lines = cut_lineage(docs.selectExpr("source AS host", "text_hash AS own_text",
+                                        f"explode(array_distinct(transform({LINES}, l -> {SAME_LINE}))) AS line"), "lines")
+    often = lines.groupBy("host", "line").count().where(F.col("count") >= least).drop("count")
+    held = cut_lineage(lines.join(often, ["host", "line"]).distinct(), "repeated_lines")
+    often = held.groupBy("host", "line").count().where(F.col("count") >= least).drop("count")
+    return held.join(often, ["host", "line"]).groupBy("host", "own_text").agg(F.collect_set("line").alias("frequent"))
 
 
-def apply_rules(docs: DataFrame, share: float = 0.3, least: int = 20, left: float = 0.5) -> DataFrame:
+def apply_rules(docs: DataFrame, least: int = 20, left: float = 0.5) -> DataFrame:
     """Measure every document, remove frequent lines and decide which documents stay.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -58,9 +58,9 @@ def apply_rules(docs: DataFrame, share: float = 0.3, least: int = 20, left: floa
     ``left`` of its lines' characters remain. A NULL text has no words and
     fails; documents without a source count as one host.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.col("text").cast("string").alias("text"))
-    frequent = cut_lineage(frequent_lines(docs, share, least), "frequent_lines")
-    marked = docs.join(frequent, F.col("source") == F.col("host"), "left").select("doc_id", "text", "frequent")
+    docs = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.col("text").cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    frequent = cut_lineage(frequent_lines(docs, least), "frequent_lines")
+    marked = docs.join(frequent, F.expr("source = host AND text_hash = own_text"), "left").select("doc_id", "text", "frequent")
     return (marked.selectExpr("*", f"{WORDS} AS words", f"{LINES} AS lines")
             .selectExpr("*", f"{WINDOWS} AS windows")
             .selectExpr("*", f"{ORDERED} AS ordered",
