@@ -46,3 +46,11 @@ def test_finds_licences_and_nothing_else(spark):
     got = {r.doc_id: [(f.line, f.family) for f in r.findings] for r in L.scan(docs, L.train(docs)).collect()}
     assert got == {i: [(1, f)] if f else [] for i, f in enumerate([*lines.values(), None, None, None])}
     assert L.scan(docs.limit(0), L.train(docs.limit(0))).count() == 0
+
+
+def test_finds_notices_wrapped_over_lines(spark):
+    texts = ["Some words first.\nThis work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License\nand more.",
+             "# Licensed under the Apache\n# License, Version\n# 2.0\n\nother text\nAll rights\nreserved", "All rights\n\nreserved seats"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(f.line, f.family) for f in r.findings] for r in L.scan(docs, L.train(docs)).collect()}
+    assert got == {0: [(1, "CC-BY-SA")], 1: [(0, "Apache-2.0"), (5, "reserved")], 2: []}

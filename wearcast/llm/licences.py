@@ -1,14 +1,16 @@
 """Find licence notices in texts and name their families.
 
 A softmax regression on word n-grams, trained on noisy copies of known notices
-and on ordinary lines of the corpus, names the family of a line or says that
-it is none. A finding stands only if the line also repeats one of the family's
-notices for the most part.
+and on ordinary lines of the corpus, names the family of a passage or says that
+it is none. Passages are windows of words within a paragraph, so a notice may
+be wrapped over lines. A finding stands only if the passage also repeats one of
+the family's notices for the most part.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,7 @@ OTHER_USES = ["He showed his driver license at the gate", "The city will license
 FAMILIES = list(NOTICES)
 #: Slots for word n-grams, documents whose lines stand for ordinary text, and noisy copies of each notice.
 SLOTS, ORDINARY_DOCUMENTS, COPIES = 2048, 500, 60
-#: Share of a notice's word pairs that a line must have.
+#: Share of a notice's word pairs that a passage must have.
 CONFIRMED = 0.6
 WORD = re.compile(r"[^\W_]+(?:\.\d+)?")
 
@@ -60,6 +62,8 @@ def grams(line: str) -> set[str]:
 
 TEMPLATES = [(family, notice, grams(notice)) for family, notices in NOTICES.items() for notice in notices]
 KNOWN = frozenset(g for _, _, own in TEMPLATES for g in own)
+#: For each word pair the numbers of the notices that have it.
+HOLDERS = {g: [i for i, (_, _, own) in enumerate(TEMPLATES) if g in own] for g in KNOWN}
 #: A pattern for the first words of all pairs in notices, to pass over other lines quickly.
 HINT = re.compile(r"\b(?:licen[cs]ed?|gnu|rights|permission|redistribution|copyright|cc0|cc|public|commons|mozilla|publication|law|software)\b", re.IGNORECASE)
 
@@ -126,10 +130,61 @@ def train(docs: DataFrame) -> LicenceModel:
     return LicenceModel(weights, float(np.clip(np.quantile(held, 0.999), 0.3, 0.6)))
 
 
+def paragraphs(text: str) -> Iterator[tuple[list[str], list[int]]]:
+    """The words of each paragraph that may have a notice, and the line of each word; a line without words ends a paragraph."""
+    seq: list[str] = []
+    at: list[int] = []
+    hinted = False
+    for i, line in enumerate(text.split("\n")):
+        own = words(line)
+        if own:
+            seq += own
+            at += [i] * len(own)
+            hinted = hinted or bool(HINT.search(line))
+        elif seq:
+            if hinted:
+                yield seq, at
+            seq, at, hinted = [], [], False
+    if hinted:
+        yield seq, at
+
+
+def passages(seq: list[str]) -> list[tuple[int, int]]:
+    """Windows (start, end) of a paragraph's words that repeat some notice for the most part; they may overlap."""
+    places: dict[int, list[tuple[int, str]]] = {}
+    for i, pair in enumerate(zip(seq, seq[1:])):
+        for notice in HOLDERS.get(" ".join(pair), ()):
+            places.setdefault(notice, []).append((i, " ".join(pair)))
+    found = set()
+    for notice, held in places.items():
+        own = TEMPLATES[notice][2]
+        reach, stop = len(own) * 3 // 2 + 2, 0
+        for k, (start, _) in enumerate(held):
+            inside = [(i, g) for i, g in held[k: k + reach] if i < start + reach]
+            if start >= stop and len({g for _, g in inside}) >= CONFIRMED * len(own):
+                stop = inside[-1][0] + 2
+                found.add((start, stop))
+    return sorted(found)
+
+
+def notices(text: str, model: LicenceModel) -> list[tuple[int, str, float, float]]:
+    """Line, family, probability and likeness of each notice in a text; of overlapping ones the most alike, then the longest."""
+    kept = []
+    for seq, at in paragraphs(text):
+        spans = passages(seq)
+        named = [(found[2], b - a, a, b, found) for (a, b), found in zip(spans, model.classify([" ".join(seq[a:b]) for a, b in spans]), strict=True) if found]
+        taken = np.zeros(len(seq), bool)
+        for _, _, a, b, found in sorted(named, reverse=True):
+            if not taken[a:b].any():
+                taken[a:b] = True
+                kept.append((at[a], *found))
+    return sorted(kept)
+
+
 def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Columns doc_id and findings: an array of (line, family, probability, likeness), line from 0; empty if there is none.
 
-    Lines without two neighbouring words of a notice are passed over, as they cannot repeat one.
+    ``line`` is the one where the notice starts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.list_(pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("likeness", pa.float64())]))
@@ -140,10 +195,7 @@ def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
             rows.append([])
             if not text or not HINT.search(text):
                 continue
-            lines = [(i, x) for i, x in enumerate(text.split("\n")) if HINT.search(x) and grams(x) & KNOWN]
-            for (i, _), found in zip(lines, shared.value.classify([x for _, x in lines]), strict=True):
-                if found:
-                    rows[-1].append(dict(zip(("line", "family", "probability", "likeness"), (i, *found), strict=True)))
+            rows[-1] += [dict(zip(("line", "family", "probability", "likeness"), found, strict=True)) for found in notices(text, shared.value)]
         return {"findings": pa.array(rows, kind)}
 
     return map_texts(docs, run, "findings array<struct<line: int, family: string, probability: double, likeness: double>>")
