@@ -23,7 +23,7 @@ from wearcast.llm.ordering import numbered
 from wearcast.session import cut_lineage
 
 #: Children of a node, and levels worked through at once: a block has FAN ** LEVELS leaves.
-FAN, LEVELS = 8, 5
+FAN, LEVELS = 8, 4
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 

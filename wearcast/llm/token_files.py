@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from wearcast.llm import elias_fano
 from wearcast.llm.batches import pieces
 from wearcast.llm.bpe_automaton import WordCodec
-from wearcast.llm.tokens import CACHED_WORDS, UNSURE, tokenizer_file
-from wearcast.session import cut_lineage, new_work_path, read_table
+from wearcast.llm.tokens import UNSURE, tokenizer_file
+from wearcast.session import new_work_path, read_table
 
 #: Mark, bytes for each id, documents without a doc_id (they come first), part of the dataset, ids before this file in
 #: its part, ids, bytes of the boundaries and of the doc_ids.
@@ -32,10 +32,12 @@ HEAD = struct.Struct("<4sHxxqqqqqq")
 MARK = b"TOKF"
 #: Ids after which a file ends, unless a single document has more.
 FILE_TOKENS = 1 << 22
+#: Different words that a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 1 << 19
 
 
 class WordIds(dict):
-    """Encodes texts as a word-level tokenizer does; the tokenizer itself encodes each different word once."""
+    """Encodes texts as a word-level tokenizer does; the tokenizer's model encodes each different word once."""
 
     def __init__(self, content: str):
         super().__init__()
@@ -43,16 +45,18 @@ class WordIds(dict):
         self.tokenizer = self.codec.tokenizer
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.letters = self.tokenizer.model, self.codec.letter
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+        tokens = self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
+        ids = self[word] = np.array([t.id for t in tokens], self.kind).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
         if any(t in text for t in self.codec.special) or not text.isascii() and UNSURE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(self) > CACHED_WORDS:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         return b"".join(map(self.__getitem__, self.codec.split(text)))
 
@@ -107,16 +111,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int | None = N
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(tokenizer)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(content.value)
+        width = int(words.kind[-1])
         last = b"" if end is None else np.array([end], words.kind).tobytes()
-        for batch in batches:
-            for piece in pieces(batch):
-                ids = [words.encode(text or "") + last for text in piece.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
-    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = int(word_ids(content.value).kind[-1])
         names, ids, held, before, part = [], [], 0, 0, 0
 
         def close():
@@ -124,20 +122,22 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int | None = N
             return pa.RecordBatch.from_arrays([pa.array([made], pa.binary())], names=["content"])
 
         for batch in batches:
-            for doc, part, own in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "part", "ids")), strict=True):
-                if held and held + len(own) > FILE_TOKENS * width:
-                    yield close()
-                    before += held // width
-                    names, ids, held = [], [], 0
-                names.append(doc)
-                ids.append(own)
-                held += len(own)
+            for piece in pieces(batch):
+                for doc, part, text in zip(*(piece.column(c).to_pylist() for c in ("doc_id", "part", "text")), strict=True):
+                    own = words.encode(text or "") + last
+                    if held and held + len(own) > FILE_TOKENS * width:
+                        yield close()
+                        before += held // width
+                        names, ids, held = [], [], 0
+                    names.append(doc)
+                    ids.append(own)
+                    held += len(own)
         if names:
             yield close()
 
-    coded = cut_lineage(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary"), "ids")
-    laid = coded.withColumn("sum", F.crc32("ids")).repartitionByRange("doc_id", "sum").sortWithinPartitions("doc_id", "sum", "ids")
-    made = laid.select("doc_id", F.spark_partition_id().alias("part"), "ids").mapInArrow(files, "content binary")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.crc32("text").alias("sum"))
+    laid = texts.repartitionByRange("doc_id", "sum").sortWithinPartitions("doc_id", "sum", "text")
+    made = laid.select("doc_id", F.spark_partition_id().alias("part"), "text").mapInArrow(files, "content binary")
     # The text writer puts a row's bytes in a file as they are, with a line end behind them.
     made.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).option("compression", "none").text(f"{path}/files")
 
