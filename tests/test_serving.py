@@ -8,17 +8,19 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wearcast import jobs as J
-from wearcast.models.stored_trees import predict_trees
-from wearcast.plans.serve import serve_requests
+from wearcast.models.stored_trees import arrays_of, predict_trees
+from wearcast.plans.serve import latest_readings, serve_requests
 from wearcast.session import read_table
+from wearcast.sources.feed import current_readings
 
 
 def test_trees_send_smaller_values_left():
-    tree = {"feature": ["b", "", ""], "threshold": np.array([2.0, 0, 0]), "left_child": np.array([1, -1, -1]),
-            "right_child": np.array([2, -1, -1]), "leaf_value": np.array([0.0, 10.0, 20.0])}
+    stored = {"split_feature": ["b", "", ""], "threshold": [2.0, 0, 0], "left_child": [1, -1, -1], "right_child": [2, -1, -1],
+              "leaf_value": [0.0, 10.0, 20.0], "node_weight": [2.0, 1.0, 1.0]}
+    tree, = arrays_of([stored], ["a", "b"])
     x = np.array([[9.0, 1.0], [9.0, 2.0], [0.0, 3.0]])
-    assert predict_trees(x, ["a", "b"], [tree, tree], mean=False).tolist() == [20.0, 40.0, 40.0]
-    assert predict_trees(x, ["a", "b"], [tree, tree], mean=True).tolist() == [10.0, 20.0, 20.0]
+    assert predict_trees(x, [tree, tree], mean=False).tolist() == [20.0, 40.0, 40.0]
+    assert predict_trees(x, [tree, tree], mean=True).tolist() == [10.0, 20.0, 20.0]
 
 
 def test_one_request_gets_the_same_answer_alone_and_with_others(spark, sf0001):
@@ -38,3 +40,22 @@ def test_a_sensor_missing_from_the_feed_counts_as_zero(spark, sf0001):
     assert rows.count() > 0
     assert rows.where("sensors[20] <> 0 OR rm_5[20] <> 0 OR setting3 IS NOT NULL").count() == 0
     assert rows.where("sensors[1] > 0").count() > 0
+
+
+def test_engines_without_a_fleet_and_shared_unit_numbers(spark, sf0001):
+    """Made up for the test: one engine without a fleet, and two fleets with one unit number and last cycle."""
+    feed = read_table(spark, sf0001, "telemetry_feed").where("fleet = 'FD001'")
+    unit = feed.first()["unit"]
+    own = feed.where(F.col("unit") == unit)
+    later = own.withColumns({"fleet": F.lit("FD003"), "reading_id": F.col("reading_id") + 10**9, "s2": F.col("s2") * 1.5,
+                             "received_at": F.expr("received_at + INTERVAL 1 DAY")})
+    current = current_readings(own.withColumn("fleet", F.lit(None).cast("string")).unionByName(
+        own.withColumn("unit", F.lit(7_000_001).cast("long"))).unionByName(later.withColumn("unit", F.lit(7_000_001).cast("long"))))
+    deployments = read_table(spark, sf0001, "model_deployments").where("feature_profile = 'training' AND scope = 'FD001'").withColumn("retired_at", F.lit(None).cast("timestamp_ntz"))
+    requests = read_table(spark, sf0001, "score_requests").limit(2).select(
+        F.monotonically_increasing_id().alias("request_id"), F.lit("fd001").alias("fleet"), F.lit(unit).alias("unit"), "as_of", "days_per_cycle",
+        F.lit("2027-01-01").cast("timestamp_ntz").alias("requested_at"))
+    requests = requests.limit(1).unionByName(requests.limit(1).withColumns({"request_id": F.lit(9).cast("long"), "unit": F.lit(7_000_001).cast("long")}))
+    answers = {r["request_id"]: r for r in serve_requests(requests, current, deployments, read_table(spark, sf0001, "model_trees")).collect()}
+    assert all(a["RUL_pred"] is not None and a["cycle"] == own.agg(F.max("cycle")).first()[0] for a in answers.values())
+    assert [(r["fleet"], r["unit"]) for r in latest_readings(current).orderBy("unit").collect()] == [(None, unit), ("FD003", 7_000_001)]

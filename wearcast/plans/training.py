@@ -21,6 +21,8 @@ stage runs in one partitioned, sorted pass.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ from wearcast.config import HISTORY_ROW_KEY, KEY_SENSORS, SENSORS, SETTINGS
 from wearcast.operators import health as H
 from wearcast.operators import rolling as R
 from wearcast.operators.labels import cycle_share
-from wearcast.operators.modes import encode_op_mode, op_mode_key
+from wearcast.operators.modes import encode_op_mode, op_mode_codes, op_mode_key
 from wearcast.operators.sensor_features import add_sensor_features
 from wearcast.operators.trajectory import split_trajectories
+from wearcast.functions import null_safe_join
+from wearcast.session import cut_lineage
 
 TRAJECTORY = ["split", "folder", "dataset", "unit"]
 ORDER = ["cycle", "line_no"]
@@ -56,10 +60,35 @@ def _shares() -> list:
     return [share.alias("cycle_norm"), (share ** 2).alias("cycle_norm2"), (share ** 3).alias("cycle_norm3")]
 
 
+class FittedInputs(NamedTuple):
+    """What model inputs learn from training rows: components per ``group`` and the codes of operating modes."""
+
+    group: str
+    components: DataFrame
+    modes: DataFrame
+
+
+def fit_inputs(train: DataFrame, group: str) -> FittedInputs:
+    """Learn components for each value of ``group`` and mode codes from run-to-failure rows.
+
+    Both are small tables in the shared folder, so they can be stored with a
+    model and applied to any other rows.
+    """
+    return FittedInputs(group, cut_lineage(H.fit_pca(train, [group], KEY_SENSORS), "components"),
+                        cut_lineage(op_mode_codes(train.withColumn("op_mode", op_mode_key())), "op_modes"))
+
+
+def with_fitted(df: DataFrame, fitted: FittedInputs) -> DataFrame:
+    """Add HI, op_mode and op_mode_id by what was learned; a mode never seen in training gets -1."""
+    scored = H.apply_pca(df, fitted.components, [fitted.group], "HI", KEY_SENSORS)
+    coded = null_safe_join(scored.withColumn("op_mode", op_mode_key()), fitted.modes, ["op_mode"], "left")
+    return coded.withColumn("op_mode_id", F.coalesce("op_mode_id", F.lit(-1)))
+
+
 def with_pca_health(labelled: DataFrame, group: list[str] | None = None) -> DataFrame:
     """HI per row, fitted separately per ``group`` (default (split, dataset))."""
     group = group or ["split", "dataset"]
-    fit = H.fit_pca(labelled, group, KEY_SENSORS)
+    fit = cut_lineage(H.fit_pca(labelled, group, KEY_SENSORS), "components")
     return H.apply_pca(labelled, fit, group, "HI", KEY_SENSORS)
 
 
@@ -71,17 +100,18 @@ def with_op_modes(labelled: DataFrame, group: list[str] | None = None) -> DataFr
 def feature_table(labelled: DataFrame, kinds: list[str], health: bool = False, pca: bool = False,
                   slope: bool = False, modes: bool = False, keys: list[str] | None = None,
                   order: list[str] | None = None, pca_group: list[str] | None = None,
-                  mode_group: list[str] | None = None, **split_options) -> DataFrame:
+                  mode_group: list[str] | None = None, fitted: FittedInputs | None = None, **split_options) -> DataFrame:
     """Rows with the requested per-sensor and health columns (wide form).
 
     Defaults are the labelled run-history trajectories; ``keys``, ``order``
     and the fitting groups let the same training definitions run over other
-    readings, such as the live feed.
+    readings, such as the live feed. With ``fitted``, nothing is learned from
+    the given rows.
     """
-    df = labelled
-    if pca:
+    df = labelled if fitted is None else with_fitted(labelled, fitted)
+    if pca and fitted is None:
         df = with_pca_health(df, pca_group)
-    if modes:
+    if modes and fitted is None:
         df = with_op_modes(df, mode_group)
     if health:
         df = df.withColumn("health_index", H.health_mean(KEY_SENSORS))
