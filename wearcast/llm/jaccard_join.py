@@ -94,7 +94,7 @@ def _dealt(words: int, buckets: int):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in pieces(batch, limit=DEALT_BYTES):
-                sets = shingle_sets(piece.column("text"), words)
+                sets = [own for small in pieces(piece) for own in shingle_sets(small.column("text"), words)]
                 new = {}
                 for f, own in zip(fingerprints(sets).tolist(), sets, strict=True):
                     if len(own) and f not in seen:

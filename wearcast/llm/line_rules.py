@@ -36,19 +36,22 @@ COVERED = f"""coalesce(aggregate(repeated, struct(0L AS n, 0 AS end),
 
 
 def frequent_lines(docs: DataFrame, least: int) -> DataFrame:
-    """For each text (host, own_text) that has some, the hashes of its lines that ``least`` or more different texts of its host have.
+    """The lines that ``least`` or more different texts of a host have, in each of these texts.
 
-    Copies of one text count once.
+    Columns: host, own_text, place (in the text, from 0) and chars. Copies of
+    one text count once.
     """
-    lines = cut_lineage(docs.selectExpr("source AS host", "text_hash AS own_text",
-                                        f"explode(array_distinct(transform({LINES}, l -> {SAME_LINE}))) AS line"), "lines")
-    often = lines.groupBy("host", "line").count().where(F.col("count") >= least).drop("count")
+    lines = cut_lineage(docs.selectExpr("source AS host", "text_hash AS own_text", f"""inline(transform(
+        filter(transform(split(coalesce(text, ''), '\n'), (l, i) -> struct(l, i)), x -> x.l RLIKE '[^{BLANK}]'),
+        x -> struct({SAME_LINE.replace('(l)', '(x.l)')} AS line, length(x.l) AS chars, x.i AS place)))"""), "lines")
+    often = cut_lineage(lines.groupBy("host", "line").count().where(F.col("count") >= least).drop("count"), "often")
     held = cut_lineage(lines.join(often, ["host", "line"]).distinct(), "repeated_lines")
-    often = held.groupBy("host", "line").count().where(F.col("count") >= least).drop("count")
-    return held.join(often, ["host", "line"]).groupBy("host", "own_text").agg(F.collect_set("line").alias("frequent"))
+    texts = held.select("host", "line", "own_text").distinct().groupBy("host", "line").count()
+    often = cut_lineage(texts.where(F.col("count") >= least).drop("count"), "often")
+    return held.join(often, ["host", "line"]).drop("line")
 
 
-def apply_rules(docs: DataFrame, least: int = 20, left: float = 0.5) -> DataFrame:
+def apply_rules(docs: DataFrame, least: int = 20, left: float = 0.5, texts: bool = True) -> DataFrame:
     """Measure every document, remove frequent lines and decide which documents stay.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -57,29 +60,29 @@ def apply_rules(docs: DataFrame, least: int = 20, left: float = 0.5) -> DataFram
     them in repeated windows. A document that passes is kept if at least
     ``left`` of its lines' characters remain. A NULL text has no words and
     fails; documents without a source count as one host.
+
+    Without ``texts`` that column is left out, and only hashes of lines and sums
+    over them are shuffled, never a text.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.col("text").cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    frequent = cut_lineage(frequent_lines(docs, least), "frequent_lines")
-    marked = docs.join(frequent, F.expr("source = host AND text_hash = own_text"), "left").select("doc_id", "text", "frequent")
-    return (marked.selectExpr("*", f"{WORDS} AS words", f"{LINES} AS lines")
-            .selectExpr("*", f"{WINDOWS} AS windows")
-            .selectExpr("*", f"{ORDERED} AS ordered",
-                        f"IF(frequent IS NULL, array(), filter(lines, l -> array_contains(frequent, {SAME_LINE}))) AS gone")
-            .selectExpr("*", f"{REPEATED} AS repeated")
-            .selectExpr("doc_id", "CAST(size(words) AS BIGINT) AS n_words",
-                        "CAST(length(array_join(words, '')) AS BIGINT) AS word_chars",
-                        "CAST(coalesce(length(regexp_replace(text, '[^#*$%&|<>]+', '')), 0) AS BIGINT) AS n_symbols",
-                        "CAST(size(lines) - size(array_distinct(lines)) AS BIGINT) AS n_dup_lines",
-                        f"{COVERED} AS n_repeat_words", "size(gone) AS removed_lines",
-                        f"length(array_join(gone, '')) <= {1 - left} * length(array_join(lines, '')) AS enough",
-                        f"""IF(size(gone) = 0, text, array_join(filter(split(text, '\\n'),
-                            l -> NOT array_contains(frequent, {SAME_LINE})), '\\n')) AS text""")
+    places = [F.collect_set("place").alias("gone")] if texts else []
+    removed = cut_lineage(frequent_lines(docs, least).groupBy("host", "own_text").agg(
+        F.count("*").cast("int").alias("removed_lines"), F.sum("chars").alias("removed_chars"), *places), "removed")
+    measured = (docs.selectExpr("*", f"{WORDS} AS words", f"{LINES} AS lines")
+                .selectExpr("*", f"{WINDOWS} AS windows").selectExpr("*", f"{ORDERED} AS ordered").selectExpr("*", f"{REPEATED} AS repeated")
+                .selectExpr("doc_id", "source", "text_hash", "CAST(size(words) AS BIGINT) AS n_words",
+                            "CAST(length(array_join(words, '')) AS BIGINT) AS word_chars",
+                            "CAST(coalesce(length(regexp_replace(text, '[^#*$%&|<>]+', '')), 0) AS BIGINT) AS n_symbols",
+                            "CAST(size(lines) - size(array_distinct(lines)) AS BIGINT) AS n_dup_lines",
+                            f"{COVERED} AS n_repeat_words", "length(array_join(lines, '')) AS line_chars", *(["text"] if texts else [])))
+    cleaned = "IF(gone IS NULL, text, array_join(filter(split(text, '\\n'), (l, i) -> NOT array_contains(gone, i)), '\\n')) AS text"
+    return (measured.join(removed, F.expr("source = host AND text_hash = own_text"), "left")
             .withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
-            .withColumn("kept", F.expr("NOT base_failed AND enough"))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                    "removed_lines", "text"))
+            .withColumn("kept", F.expr(f"NOT base_failed AND coalesce(removed_chars, 0) <= {1 - left} * line_chars"))
+            .selectExpr("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                        "coalesce(removed_lines, 0) AS removed_lines", *([cleaned] if texts else [])))
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict for every document of ``documents``."""
-    return apply_rules(read_table(spark, data_dir, "documents")).drop("text")
+    return apply_rules(read_table(spark, data_dir, "documents"), texts=False)
