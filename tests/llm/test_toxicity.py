@@ -22,6 +22,10 @@ def test_restores_disguised_words():
                            "l.o.s.e.r": "loser", "l0$3r!": "loser"}.items():
         assert meant in restorer.restored(T.disguised_words(pa.array([f"the {written} is"]))[0]).split(), written
     assert T.disguised_words(pa.array(["the little things, said", None])) == [[], []]
+    spelled = "you are a s t u p i d m o r o n w h o l i k e s l i t t l e t h i n g s a n d i s a t o t a l l o s e r said the idiot"
+    assert len(spelled) > 80
+    found = restorer.restored(T.disguised_words(pa.array([spelled]))[0]).split()
+    assert found == "a stupid moron who likes little things and is a total loser".split()
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -42,3 +46,4 @@ def test_odd_texts(spark):
     assert len(got) == 8 and all(0 <= r.score <= 1 for r in got.values())
     assert got[3].predicted == 1 and got[2].predicted == 0 and got[0].predicted == 0
     assert T.score(docs.limit(0), T.train(docs.limit(0), labelled.limit(0))).count() == 0
+    assert T.score(docs, T.train(docs, labelled.limit(0))).where("predicted = 1").count() == 0

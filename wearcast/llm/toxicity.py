@@ -33,23 +33,29 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
 FILLERS = ".-_*~'^"
 #: Log probability of leaving a character out, and of a letter meant once but written again.
 LEFT_OUT, AGAIN = -1.0, -0.5
-#: Length of the character n-grams of the language model, and slots for each length.
+#: Length of the character n-grams of the language model, and the least number of slots for each length.
 ORDER, GRAMS = 5, 1 << 18
 #: Lengths in bytes of the word beginnings that are terms besides whole words, and slots for terms.
 BEGINNINGS, TERMS = (4, 5, 6, 7, 8), 1 << 21
-#: Documents on which the weight of the evidence is calibrated.
-CALIBRATION_TEXTS = 20_000
+#: Labelled documents to learn from at most; those with the smallest hashes of their doc_id.
+LABELLED_TEXTS = 50_000
 
 SIGN, FILLER = (np.isin(np.arange(256), list(x.encode())) for x in ("".join(DISGUISES), FILLERS))
 ASCII = LETTERS & (np.arange(256) < 128)
 
 
-def gram_slot(text: str) -> int:
+def gram_slots(docs: DataFrame) -> int:
+    """Slots for each length of n-gram: about four for each different one, whose number grows with the root of the corpus's size."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(GRAMS, 1 << int(20 * size ** 0.5).bit_length())
+
+
+def gram_slot(text: str, size: int = GRAMS) -> int:
     """The slot of one character n-gram of the language model."""
     value = 0
     for char in text:
         value = (value * 257 + (ord(char) & 255) + 1) & H.WORD
-    return H.mix_one(value) % GRAMS + (len(text) - 1) * GRAMS
+    return H.mix_one(value) % size + (len(text) - 1) * size
 
 
 def disguised_words(texts: pa.Array) -> list[list[str]]:
@@ -57,7 +63,7 @@ def disguised_words(texts: pa.Array) -> list[list[str]]:
 
     Those with a disguising sign before a letter, a filler between letters or
     a letter three times in a row; and letters with blanks between them, three
-    or more, as one word.
+    or more, together and with their blanks.
     """
     data, offsets = H.text_bytes(pc.utf8_lower(texts))
     found: list[list[str]] = [[] for _ in range(len(texts))]
@@ -80,11 +86,11 @@ def disguised_words(texts: pa.Array) -> list[list[str]]:
         while stop < words[owner[i] + 1] and single[stop]:
             stop += 1
         if stop - i > 2:
-            found[owner[i]].append(data[starts[i:stop]].tobytes().decode())
+            found[owner[i]].append(" ".join(data[starts[i:stop]].tobytes().decode()))
     return found
 
 
-def model_counts(piece: pa.RecordBatch):
+def model_counts(piece: pa.RecordBatch, size: int = GRAMS):
     """Counts of the character n-grams of all lengths up to ORDER in a piece's words, with a blank on both sides."""
     _, letters, at, counts, _, _ = distinct_words(piece.column("text"), piece.column("n").to_numpy())
     words = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(letters.tobytes()))
@@ -99,7 +105,7 @@ def model_counts(piece: pa.RecordBatch):
         value = value[:full] * np.uint64(257) + codes[n - 1:] + np.uint64(1)
         inside = np.cumsum(np.append(0, codes == 32))
         whole = inside[np.arange(full) + n - 1] - inside[np.arange(full) + 1] <= 0 if n > 1 else np.ones(full, bool)
-        slots = (H.mix(value[whole]) % np.uint64(GRAMS)).astype(np.int64) + (n - 1) * GRAMS
+        slots = (H.mix(value[whole]) % np.uint64(size)).astype(np.int64) + (n - 1) * size
         yield 0, slots, counts[owner[:full][whole]]
 
 
@@ -107,8 +113,8 @@ class Restorer:
     """Reads disguised words as the most likely ones under the character model."""
 
     def __init__(self, counts: np.ndarray):
-        self.counts = counts.astype(np.float32)
-        self.total = float(counts[:GRAMS].sum()) + 1.0
+        self.counts, self.size = counts.astype(np.float32), len(counts) // ORDER
+        self.total = float(counts[: self.size].sum()) + 1.0
         self.known = lru_cache(maxsize=200_000)(self._known)
         self.word = lru_cache(maxsize=500_000)(self._word)
 
@@ -117,17 +123,18 @@ class Restorer:
         penalty = 0.0
         for start in range(len(before) + 1):
             history = before[start:]
-            seen = float(self.counts[gram_slot(history + letter)])
+            seen = float(self.counts[gram_slot(history + letter, self.size)])
             if seen:
-                return penalty + log(seen / max(seen, float(self.counts[gram_slot(history)]) if history else self.total))
+                return penalty + log(seen / max(seen, float(self.counts[gram_slot(history, self.size)]) if history else self.total))
             penalty -= 1.5
         return penalty - 12.0
 
     def _word(self, written: str) -> str:
-        best: dict[str, tuple[float, str, str]] = {" ": (0.0, "", "")}
+        """The most likely reading; a blank in ``written`` may be the end of a word or nothing."""
+        best: dict[str, tuple[float, tuple | None, str]] = {" ": (0.0, None, "")}  # history: value, text as a chain, last letter
         for char in written:
             options = DISGUISES.get(char, char if char.isalpha() else "")
-            after: dict[str, tuple[float, str, str]] = {}
+            after: dict[str, tuple[float, tuple | None, str]] = {}
 
             def reach(history, value, text, last, after=after):
                 if history not in after or value > after[history][0]:
@@ -135,17 +142,25 @@ class Restorer:
 
             for history, (value, text, last) in best.items():
                 for letter in options:
-                    reach((history + letter)[1 - ORDER:], value + self.known(history, letter), text + letter, letter)
+                    reach((history + letter)[1 - ORDER:], value + self.known(history, letter), (text, letter), letter)
                     if letter == last:
                         reach(history, value + AGAIN, text, last)
-                if not char.isalpha():
+                if char == " ":
+                    reach(history, value, text, last)
+                    reach(" ", value + self.known(history, " "), (text, " "), "")
+                elif not char.isalpha():
                     reach(history, value + LEFT_OUT * (1 if char in FILLERS else 4), text, last)
             best = after
-        return max(((value + self.known(history, " "), text) for history, (value, text, _) in best.items()), default=(0, ""))[1]
+        _, text = max(((value + self.known(history, " "), text) for history, (value, text, _) in best.items()), key=lambda x: x[0], default=(0, None))
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def restored(self, written: list[str]) -> str:
         """Disguised words as they are meant, joined by blanks."""
-        return " ".join(self.word(w.strip(".,;:?\"'()*#%&<>")[:64]) for w in written)
+        return " ".join(self.word(w.strip(".,;:?\"'()*#%&<>")) for w in written)
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
@@ -177,6 +192,9 @@ def with_restored(texts: pa.Array, restorer: Restorer) -> pa.Array:
     return pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), ""), meant, pa.scalar("", pa.large_string()))
 
 
+EVIDENCE = ("words", "beginnings", "number", "share")
+
+
 class ToxicityModel:
     """The character model, the weight of each term slot, and the calibration of the evidence."""
 
@@ -185,14 +203,15 @@ class ToxicityModel:
         self.restorer: Restorer | None = None
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Three columns: the largest weight of a text's words and of its word beginnings, and how many beginnings have one."""
+        """The largest weight of a text's words and of its word beginnings, how many beginnings have one, and all weight by words."""
         self.restorer = self.restorer or Restorer(self.grams)
         slots, owner, words = terms(with_restored(texts, self.restorer))
         weight = self.weights[slots]
-        found = np.zeros((len(texts), 3), np.float32)
+        found = np.zeros((len(texts), len(EVIDENCE)), np.float32)
         np.maximum.at(found[:, 0], owner[:words], weight[:words])
         np.maximum.at(found[:, 1], owner[words:], weight[words:])
         found[:, 2] = np.log1p(np.bincount(owner[words:], weight[words:] > 0, len(texts)))
+        found[:, 3] = np.log1p(100 * np.bincount(owner, weight, len(texts)) / np.maximum(np.bincount(owner[:words], minlength=len(texts)), 20))
         return found / 4
 
 
@@ -208,10 +227,16 @@ def term_weights(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
-    """Learn the character model from all ``docs`` (text) and the terms from ``labelled`` (doc_id, text, toxic 0 or 1)."""
+    """Learn the character model from all ``docs`` (text) and the terms from ``labelled`` (doc_id, text, toxic 0 or 1).
+
+    Other labels and NULL are left out. Repeated rows count as often as they
+    stand there. Without texts of both kinds, every text gets the same score:
+    the share of toxic ones, and below a half if there are none at all.
+    """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.lit(0).alias("all"), F.col("text").cast("string").alias("text"))
-    grams = slot_counts(texts, model_counts, 1, ORDER * GRAMS, tokens_of="all")[0].astype(np.float32)
+    size = gram_slots(texts)
+    grams = slot_counts(texts, lambda piece: model_counts(piece, size), 1, ORDER * size, tokens_of="all")[0].astype(np.float32)
     labelled = labelled.where("toxic IN (0, 1)").select("doc_id", F.col("text").cast("string").alias("text"), F.col("toxic").cast("long").alias("toxic"))
     shared = context.broadcast(ToxicityModel(grams, np.zeros(0), np.zeros(0)))
 
@@ -227,10 +252,13 @@ def train(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
 
     counts = slot_counts(labelled, count, 2, TERMS + 1)
     model = ToxicityModel(grams, term_weights(counts[:, :-1], counts[:, -1]), np.zeros(0))
-    sample = labelled.orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_TEXTS)
-    weighed = map_texts(sample, _weigh(context.broadcast(model)), "words float, beginnings float, number float", keep=("toxic",)).toArrow()
-    x = np.stack([weighed[c].to_numpy() for c in ("words", "beginnings", "number")], axis=1)
-    model.scale = fit(x, np.eye(2)[weighed["toxic"].to_numpy()], steps=1500)
+    weighed = map_texts(labelled, _weigh(context.broadcast(model)), ", ".join(f"{name} float" for name in EVIDENCE), keep=("toxic",)).toArrow()
+    toxic = weighed["toxic"].to_numpy()
+    if len(set(toxic.tolist())) == 2:
+        model.scale = fit(np.stack([weighed[c].to_numpy() for c in EVIDENCE], axis=1), np.eye(2)[toxic], steps=1500)
+    else:
+        model.scale = np.zeros((len(EVIDENCE) + 1, 2), np.float32)
+        model.scale[-1] = np.log([(toxic == 0).sum() + 1.5, (toxic == 1).sum() + 0.5])
     model.restorer = None
     return model
 
@@ -238,7 +266,7 @@ def train(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
 def _weigh(shared):
     def run(texts: pa.Array) -> dict:
         found = shared.value.evidence(texts)
-        return dict(zip(("words", "beginnings", "number"), found.T.copy(), strict=True))
+        return dict(zip(EVIDENCE, found.T.copy(), strict=True))
 
     return run
 
@@ -255,9 +283,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
-    """The labelled documents to learn from, four in five, and the condition that marks the others."""
+    """Labelled documents to learn from, and the condition that marks a fifth of all, which are held out.
+
+    At most ``LABELLED_TEXTS`` labels are used; they are broadcast, so that the
+    texts stay where they are.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out), held_out
+    chosen = labels.where("toxic IN (0, 1)").where(~held_out).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), held_out
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
