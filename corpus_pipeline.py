@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, data_dir) and returns a table, which is
 written as Parquet and read again as the next stage's documents. All stages
-but the last return the columns of the documents.
+but the last return the columns of the documents. The first two judge each row
+by itself, whatever its doc_id; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,23 +16,26 @@ from wearcast.llm.tokens import tokenizer_file
 from wearcast.session import cut_lineage, read_table
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document's text beside all of its columns in one, ``row``, so that a scorer can hand whole rows on."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on these documents, takes for good."""
-    good = quality.score(docs, quality.train(docs)).where("good").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    return quality.score(whole_rows(docs), quality.train(docs), keep=("row",)).where("good").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents not predicted to be toxic; learned from the labelled ones among them."""
     rows, _ = toxicity.training_rows(docs, read_table(spark, data_dir, "labels"))
-    toxic = toxicity.score(docs, toxicity.train(docs, rows)).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.score(whole_rows(docs), toxicity.train(docs, rows), keep=("row",)).where("predicted = 0").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies, and all without one."""
+    """The document with the smallest doc_id of each group of near copies, and all without one or without a doc_id."""
     classes = jaccard_join.similar_documents(docs, words=5, percent=80)
-    copies = classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
+    copies = cut_lineage(classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -158,8 +158,8 @@ def train(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> np.ndarray:
     return fit(x, np.stack([1 - good, good], axis=1))
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Columns doc_id, quality (probability of a good text) and good (quality of 0.5 or more).
+def score(docs: DataFrame, weights: np.ndarray, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, quality (probability of a good text) and good (quality of 0.5 or more).
 
     Texts that are NULL or have no word have quality 0.
     """
@@ -171,7 +171,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         value[numbers[:, -1] == 0] = 0
         return {"quality": value, "good": value >= 0.5}
 
-    return map_texts(docs, judge, "quality double, good boolean")
+    return map_texts(docs, judge, "quality double, good boolean", keep)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,15 +271,15 @@ def _weigh(shared):
     return run
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Columns doc_id, score (0 to 1) and predicted (1 from a score of 0.5); NULL and empty texts have no evidence."""
+def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, score (0 to 1) and predicted (1 from a score of 0.5); NULL and empty texts have no evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(texts: pa.Array) -> dict:
         value = predict(shared.value.evidence(texts), shared.value.scale)[:, 1].astype(float)
         return {"score": value, "predicted": (value >= 0.5).astype(np.int32)}
 
-    return map_texts(docs, run, "score double, predicted int")
+    return map_texts(docs, run, "score double, predicted int", keep)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
