@@ -28,8 +28,8 @@ SPLIT_RULE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?
 SPLIT = re.compile(SPLIT_RULE.format(L=L, N=N, S=S))
 #: Anything but Latin, Greek, Cyrillic and common punctuation: such texts are left to the tokenizer itself.
 UNSURE = re.compile("[^\x00-\u052f\u2010-\u2027]")
-#: Distinct words kept by an encoder before it starts afresh.
-CACHED_WORDS = 1_000_000
+#: Distinct words kept by an encoder before it starts afresh: where a new word is slow to encode, and where it is quick.
+CACHED_WORDS, CACHED_QUICK = 1_000_000, 1 << 18
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -75,7 +75,7 @@ class ByteEncoder(dict):
     def encode(self, text: str) -> bytes:
         if any(t in text for t in self.special) or not text.isascii() and UNSURE.search(text):
             return self.whole(text)
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_QUICK:
             self.clear()
         return b"".join(map(self.__getitem__, SPLIT.findall(text)))
 

@@ -115,8 +115,8 @@ class Restorer:
     def __init__(self, counts: np.ndarray):
         self.counts, self.size = counts.astype(np.float32), len(counts) // ORDER
         self.total = float(counts[: self.size].sum()) + 1.0
-        self.known = lru_cache(maxsize=200_000)(self._known)
-        self.word = lru_cache(maxsize=500_000)(self._word)
+        self.known = lru_cache(maxsize=1 << 16)(self._known)
+        self.word = lru_cache(maxsize=1 << 16)(self._word)
 
     def _known(self, before: str, letter: str) -> float:
         """Log probability of a letter after the letters before it, from the longest history seen."""
