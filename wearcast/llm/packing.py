@@ -1,8 +1,7 @@
 """Pack tokenised documents into as few fixed-length training sequences as possible."""
 
-from __future__ import annotations
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,7 +56,6 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     items = cut_lineage(items, "items")
     names = items.columns
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
     counts = np.zeros(capacity + 1, np.int64)
     for row in items.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
@@ -75,17 +73,15 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placed = placed[np.lexsort((placed[:, 1], placed[:, 0]))]
     shared = items.sparkSession.sparkContext.broadcast(placed)
 
-    def locate(batches):
+    @F.pandas_udf("sequence_id long, offset long")
+    def locate(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         rows = shared.value
-        key = (rows[:, 0] << 48) + rows[:, 1]
-        for batch in batches:
-            rank = batch.column("__rank").to_numpy()
-            row = rows[np.searchsorted(key, (batch.column("length").to_numpy() << 48) + rank, side="right") - 1]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(row[:, 3] + rank - row[:, 1]), pa.array(row[:, 4])],
-                names=[*names, "sequence_id", "offset"])
+        wanted = (length.to_numpy() << 48) + rank.to_numpy()
+        row = rows[np.searchsorted((rows[:, 0] << 48) + rows[:, 1], wanted, side="right") - 1]
+        return pd.DataFrame({"sequence_id": row[:, 3] + rank.to_numpy() - row[:, 1], "offset": row[:, 4]})
 
-    return ranked.mapInArrow(locate, f"{kinds}, sequence_id long, offset long")
+    # Only lengths and ranks go to Python workers, not the items' other columns.
+    return ranked.withColumn("__at", locate("length", "__rank")).select(*names, "__at.sequence_id", "__at.offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
