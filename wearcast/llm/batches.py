@@ -14,13 +14,13 @@ PIECE_BYTES = 1 << 19
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``limit`` bytes."""
+    """Cut a batch into runs of rows whose texts hold about ``limit`` bytes, and of one row for each 512 bytes of it at most."""
     if batch.num_rows == 0:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start = held = 0
     for i, size in enumerate(sizes.tolist()):
-        if held and held + size > limit:
+        if i > start and (held + size > limit or i - start >= limit >> 9):
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += size

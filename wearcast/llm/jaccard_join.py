@@ -25,7 +25,7 @@ from wearcast.llm.components import components, local_roots
 from wearcast.session import cut_lineage, read_table
 
 #: Bytes of text whose n-grams are dealt out together, and n-grams that are counted together.
-DEALT_BYTES, COUNTED = 1 << 23, 1 << 22
+DEALT_BYTES, COUNTED = 1 << 22, 1 << 20
 #: Signatures that a task remembers, to link texts that share one without shuffling it again.
 REMEMBERED = 1 << 20
 #: Rows of the broadcast bit table in ``possible_members``, with 64 bits each.
@@ -122,14 +122,15 @@ def _repeated(table: pa.Table) -> pa.Table:
     if table.column("bucket")[0].as_py() < 0:
         return table.append_column("held", pa.array([b""] * len(table), pa.binary()))
     tokens = [np.frombuffer(x, np.uint32) for x in table.column("token").to_pylist()]
-    _, place, held = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-    held = held.astype(np.int32)[place]
-    made, start = [], 0
+    every = np.sort(np.concatenate(tokens))
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    held = np.diff(np.append(first, len(every))).astype(np.int32)
+    twice, held = every[first[held > 1]], held[held > 1]
+    made = []
     for own, token in zip(table.column("owner").to_pylist(), tokens, strict=True):
-        count = held[start: start + len(token)]
-        start += len(token)
-        some = count > 1
-        made.append((np.frombuffer(own, np.int32)[some].tobytes(), token[some].tobytes(), count[some].tobytes()))
+        place = np.minimum(np.searchsorted(twice, token), max(len(twice) - 1, 0))
+        some = twice[place] == token if len(twice) else np.zeros(len(token), bool)
+        made.append((np.frombuffer(own, np.int32)[some].tobytes(), token[some].tobytes(), held[place[some]].tobytes()))
     owner, token, count = (pa.array(x, pa.binary()) for x in zip(*made, strict=True))
     return pa.table({"run": table.column("run"), "bucket": table.column("bucket"), "owner": owner, "token": token, "held": count})
 

@@ -17,7 +17,7 @@ HELD_GROUPS = 8
 
 
 #: Different tokens of a group that a task counts before it hands them on.
-HELD_TOKENS = 500_000
+HELD_TOKENS = 150_000
 
 
 def counted_tokens(batches: Iterable[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ SPLIT = re.compile(SPLIT_RULE.format(L=L, N=N, S=S))
 #: Anything but Latin, Greek, Cyrillic and common punctuation: such texts are left to the tokenizer itself.
 UNSURE = re.compile("[^\x00-\u052f\u2010-\u2027]")
 #: Distinct words kept by an encoder before it starts afresh: where a new word is slow to encode, and where it is quick.
-CACHED_WORDS, CACHED_QUICK = 1_000_000, 1 << 18
+CACHED_WORDS, CACHED_QUICK = 1_000_000, 1 << 17
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
