@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from wearcast.llm import language_id as LI
@@ -31,3 +33,49 @@ def test_unseen_words_fall_back_to_n_grams_and_odd_texts_have_a_result(spark):
     assert all(0 <= s <= 1 for _, s in got.values())
     assert LI.identify(docs, LI.train(spark.createDataFrame([], "text string, lang string"))).where("lang_pred = 'und'").count() == 9
     assert LI.identify(docs.limit(0), model).count() == 0
+
+
+def test_equals_a_plain_word_first_backoff(spark):
+    seen = [("the cat and the dog ran", "en"), ("a dog and a Cat", "en"), ("der hund und die katze", "de"), ("die Straße über dem Fluß", "de")]
+    texts = ["the catty dogs", "hunde straßen", "xqj cat", "Über die", "katze " * 50 + "zebra", "żółć", "ddd aaa"]
+
+    counts: dict = {}
+
+    def words(text):
+        return "".join(c if c.isalpha() or ord(c) > 127 else " " for c in text.lower()).split()
+
+    def grams(word, n):
+        padded = b" " + word.encode() + b" "
+        return [g for i in range(len(padded) - n + 1) if (g := padded[i: i + n]) != b" "]
+
+    def add(kind, key, lang):
+        counts.setdefault(kind, {}).setdefault(key, {"en": 0, "de": 0})[lang] += 1
+
+    for text, lang in seen:
+        for word in words(text):
+            add(0, word, lang)
+            for n in range(1, 7):
+                for gram in grams(word, n):
+                    add(n, gram, lang)
+
+    def value(kind, key, lang):
+        table = counts[kind]
+        return math.log((table[key][lang] + 0.1) / (sum(c[lang] for c in table.values()) + 0.1 * len(table)))
+
+    def word_value(word, lang):
+        if word in counts[0]:
+            return value(0, word, lang)
+        for n in range(6, 0, -1):
+            known = [g for g in grams(word, n) if g in counts[n]]
+            if known:
+                return sum(value(n, g, lang) for g in known) / len(known)
+        return 0.0
+
+    model = LI.train(spark.createDataFrame(seen, "text string, lang string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for frequent in (0, 4, 1000):
+        got = {r.doc_id: r for r in LI.identify(docs, model, frequent).collect()}
+        for i, text in enumerate(texts):
+            en, de = (sum(word_value(w, lang) for w in words(text)) for lang in ("en", "de"))
+            assert got[i].score == pytest.approx(1 / (1 + math.exp(-abs(en - de))), abs=1e-4), text
+            assert got[i].lang_pred == ("en" if en > de else "de") or abs(en - de) < 1e-6

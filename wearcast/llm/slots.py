@@ -21,18 +21,18 @@ HELD_TOKENS = 150_000
 
 
 def counted_tokens(batches: Iterable[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
-    """The different tokens (between white space, in lower case) of all texts of a group, with their counts n."""
+    """The different tokens (between ASCII white space) of all texts of a group, with their counts n."""
     held: dict = {}
 
     def hand_on(key):
         tokens = held.pop(key)
-        yield pa.RecordBatch.from_arrays([pa.array([key] * len(tokens)), pa.array(tokens.keys(), pa.large_string()),
+        yield pa.RecordBatch.from_arrays([pa.array([key] * len(tokens)), pa.array(tokens.keys(), pa.large_binary()).cast(pa.large_string()),
                                           pa.array(tokens.values())], names=[group, "text", "n"])
 
     for batch in batches:
         for key, text in zip(batch.column(group).to_pylist(), batch.column("text").to_pylist(), strict=True):
             tokens = held.setdefault(key, Counter())
-            tokens.update((text or "").lower().split())
+            tokens.update((text or "").encode().split())
             if len(tokens) > HELD_TOKENS:
                 yield from hand_on(key)
     for key in list(held):
