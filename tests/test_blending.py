@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,17 @@ def test_routing(spark):
            for r in route_requests(reqs, deps).collect()}
     assert got == {1: ("FD001", "FD001", 3), 2: (None, "global", 1), 3: ("FD009", "global", 1),
                    4: ("FD001", None, None)}
+
+
+def test_blend_search_equals_trying_every_weight(spark):
+    draw = random.Random(5)
+    rows = [(g, draw.uniform(0, 200), draw.uniform(0, 200), draw.randint(0, 200)) for g in ("A", "B", None) for _ in range(40)]
+    rows += [("D", 5.0, 5.0, 7), ("E", 10.0, 20.0, 15), ("E", None, 3.0, 1), ("E", 20.0, 10.0, 15), ("F", 1.0, None, 2)]
+    got = {r.dataset: (r.w, r.mae_hold) for r in B.blend_search(
+        spark.createDataFrame(rows, "dataset string, pred_fleet double, pred_global double, RUL bigint")).collect()}
+    assert set(got) == {"A", "B", None, "D", "E"}
+    for group, (w, mae) in got.items():
+        own = [r[1:] for r in rows if r[0] == group and r[1] is not None]
+        errors = [sum(abs(i / 100 * f + (1 - i / 100) * g - y) for f, g, y in own) / len(own) for i in range(101)]
+        least = next(i for i, e in enumerate(errors) if e <= min(errors) * (1 + 1e-12))
+        assert w == least / 100 and mae == pytest.approx(errors[least])

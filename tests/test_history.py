@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wearcast.operators import splits as SP
-from wearcast.operators.modes import encode_op_mode, op_mode_key
+from wearcast.operators.modes import encode_op_mode, op_mode_codes, op_mode_key
 from wearcast.plans.preparation import prepare_fleets
 from wearcast.sources.run_history import parse_run_lines, parse_truth_lines
 
@@ -134,3 +134,23 @@ def test_stage_table_roundtrip_csv_and_missing(spark, sf0001):
             write_stage_table(rows, path, fmt=fmt)
     with pytest.raises(Exception):
         read_stage_table(spark, f"{root}/missing", LABELLED_SCHEMA).count()
+
+
+def test_group_split_holds_out_the_lowest_hashes(spark):
+    rows = [(scope, unit) for scope, n in (("A", 1), ("B", 7), ("C", 3000)) for unit in range(n)]
+    scoped = spark.createDataFrame(rows, "scope string, unit int")
+    ranked = scoped.withColumn("h", SP.group_hash("unit")).collect()
+    held = {(r.scope, r.unit) for r in SP.exact_group_split(scoped).where("holdout").collect()}
+    for scope in "ABC":
+        own = sorted((r.h, r.unit) for r in ranked if r.scope == scope)
+        assert {u for s, u in held if s == scope} == {u for _, u in own[:-(-len(own) // 5)]}
+
+
+def test_mode_codes_rank_keys_over_several_ranges(spark):
+    keys = [(g, f"{i * 37 % 1000}_{i}") for g in ("train", "test", None) for i in range(500)]
+    df = spark.createDataFrame(keys * 2, "split string, op_mode string").repartition(5)
+    for group in ([], ["split"]):
+        got = {(r["split"] if group else None, r.op_mode): r.op_mode_id for r in op_mode_codes(df, group=group).collect()}
+        for name in ("train", "test", None) if group else (None,):
+            own = sorted({k for g, k in keys if not group or g == name})
+            assert [got[name, k] for k in own] == list(range(len(own)))

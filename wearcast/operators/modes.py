@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wearcast.config import SETTINGS
 from wearcast.functions import null_safe_join, round_half_even, shortest_text
+from wearcast.session import cut_lineage
 
 
 def op_mode_key(settings: list[str] = SETTINGS, digits: int = 2) -> Column:
@@ -25,14 +26,22 @@ def op_mode_key(settings: list[str] = SETTINGS, digits: int = 2) -> Column:
 def op_mode_codes(df: DataFrame, key: str = "op_mode", group: list[str] | None = None) -> DataFrame:
     """Dictionary of distinct keys to their 0-based rank in code-point order.
 
-    The distinct keys are few (one per operating regime and rounding), so
-    the dense ranking runs on the de-duplicated key table only.
+    The distinct keys are sorted in ranges, one for each task. A key's rank is
+    its place in its range plus the sizes of the ranges before, less the keys
+    of the groups before its own.
     """
     group = group or []
-    distinct = df.select(*group, key).distinct()
     # Spark compares strings byte-wise in UTF-8, which is code-point order.
-    w = Window.partitionBy(*group).orderBy(key) if group else Window.orderBy(key)
-    return distinct.select(*group, key, (F.row_number().over(w) - 1).cast("int").alias(f"{key}_id"))
+    ordered = df.select(*group, key).distinct().repartitionByRange(*group, key)
+    ordered = cut_lineage(ordered.withColumn("_range", F.spark_partition_id()), "modes")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    sizes = ordered.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*group, key)) - 1
+    ranked = ordered.withColumn("_place", place).join(sizes, "_range").withColumn("_place", F.col("_place") + F.col("_before"))
+    if not group:
+        return ranked.select(key, F.col("_place").cast("int").alias(f"{key}_id"))
+    first = ranked.groupBy(*group).agg(F.min("_place").alias("_first"))
+    return null_safe_join(ranked, first, group).select(*group, key, (F.col("_place") - F.col("_first")).cast("int").alias(f"{key}_id"))
 
 
 def encode_op_mode(df: DataFrame, key: str = "op_mode", group: list[str] | None = None) -> DataFrame:

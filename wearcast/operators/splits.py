@@ -54,14 +54,20 @@ def exact_group_split(scoped: DataFrame, group: str = "unit", fraction: float =
     """Per scope, hold out exactly ceil(fraction * n) of its n distinct groups.
 
     Groups are ranked by a seeded hash (ties by value), so the choice ignores
-    row order and partitioning. The ranking runs over distinct groups only.
+    row order and partitioning. Counts per range of hashes show in which range
+    the last group held out lies, so ranks are only needed within a range.
     """
-    groups = scoped.select("scope", group).distinct()
-    n = groups.groupBy("scope").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("scope").orderBy(group_hash(group, seed), F.col(group))
-    ranked = groups.withColumn("_r", F.row_number().over(w)).join(n, "scope")
-    take = F.ceil(F.col("_n") * F.lit(fraction) - F.lit(1e-9))
-    return ranked.select("scope", group, (F.col("_r") <= take).alias("holdout"))
+    groups = scoped.select("scope", group).distinct().withColumn("_h", group_hash(group, seed))
+    groups = groups.withColumn("_range", F.shiftright("_h", 48))
+    per_scope = Window.partitionBy("scope")  # one row for each range, 65,536 at most
+    before = per_scope.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = groups.groupBy("scope", "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "scope", F.col("_range").alias("_last"), "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.ceil(F.sum("_n").over(per_scope) * F.lit(fraction) - F.lit(1e-9)).alias("_take"))
+    cut = ranges.where("_before < _take AND _take <= _before + _n").select("scope", "_last", (F.col("_take") - F.col("_before")).alias("_left"))
+    rank = F.row_number().over(Window.partitionBy("scope", "_range").orderBy("_h", group))
+    held = F.expr("coalesce(_range < _last OR (_range = _last AND _r <= _left), false)")
+    return groups.withColumn("_r", rank).join(cut, "scope", "left").where("scope IS NOT NULL").select("scope", group, held.alias("holdout"))
 
 
 def hashed_group_split(scoped: DataFrame, group: str = "unit", fraction: float = 0.2,
