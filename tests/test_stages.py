@@ -38,3 +38,10 @@ def test_selection_widths(spark, sf0001):
     assert _inputs(SEL.features_wide(tf), head) == 200 == len(SEL.WIDE_INPUTS)
     assert SEL.WIDE_INPUTS[-7:] == ["s1_med_20", "s1_skew_20", "s1_slope_20", "s2_med_20", "s2_skew_20",
                                     "s2_slope_20", "s3_med_20"]
+
+
+def test_only_asked_columns_are_computed(spark, sf0001):
+    table = TR.training_features(J.labelled(spark, sf0001), ["line_no", "rm_5", "cycle_norm"])
+    assert table.columns == ["line_no", "rm_5", "cycle_norm"]
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert "s2_rm_5" in plan and "_med_20" not in plan and "op_mode" not in plan
