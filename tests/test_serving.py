@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wearcast import jobs as J
+from wearcast.models import stored_trees
 from wearcast.models.stored_trees import arrays_of, predict_trees
 from wearcast.plans.serve import latest_readings, serve_requests
 from wearcast.session import read_table
@@ -33,6 +34,20 @@ def test_one_request_gets_the_same_answer_alone_and_with_others(spark, sf0001):
         assert abs(alone.RUL_pred - answers.RUL_pred[request]) < 1e-9
 
 
+def test_rows_meet_the_trees_of_their_model_in_tasks(spark, monkeypatch):
+    """However many models are deployed, their trees stay in tables; many rows of one model are dealt to several tasks."""
+    monkeypatch.setattr(stored_trees, "SCORED_ROWS", 4)
+    models = spark.createDataFrame([(m, f"store://{m}", "rf" if m % 2 else "xgb", ["b", "gone"] if m == 7 else ["a", "b"]) for m in range(40)],
+                                   "model long, artifact_uri string, model_type string, features array<string>")
+    trees = spark.createDataFrame([(f"store://{m}", t, ["b", "", ""], [5.0, 0.0, 0.0], [1, -1, -1], [2, -1, -1], [0.0, float(m), m + 1.0], [2.0, 1.0, 1.0])
+                                   for m in range(40) for t in range(3)],
+                                  "artifact_uri string, tree_no long, split_feature array<string>, threshold array<double>, left_child array<long>, "
+                                  "right_child array<long>, leaf_value array<double>, node_weight array<double>")
+    rows = spark.createDataFrame([(m, u, 9, [0.0, float(u)]) for m in range(40) for u in range(11)], "model long, unit long, cycle long, features array<double>")
+    made = {(r.model, r.unit): r.RUL_pred for r in stored_trees.score(rows, models, trees, ["a", "b"]).collect()}
+    assert made == {(m, u): (m + (u >= 5)) * (1 if m % 2 else 3) for m in range(40) for u in range(11)}
+
+
 def test_a_sensor_missing_from_the_feed_counts_as_zero(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     read_table(spark, sf0001, "telemetry_feed").where("unit % 5 = 0").drop("s21", "setting3").write.parquet(f"{folder}/telemetry_feed.parquet")
