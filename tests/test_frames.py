@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from wearcast.operators.frames import TrailingFeatures
+from wearcast.operators.frames import TrailingFeatures, Windows
 from wearcast.plans.feed_features import feed_sensor_features
 
 KINDS = {"rm_5": ("rm", 5), "rs_10": ("rs", 10), "r_range_5": ("r_range", 5), "med_40": ("med", 40), "skew_20": ("skew", 20), "slope_40": ("slope", 40),
@@ -31,6 +31,25 @@ def test_batches_may_cut_trajectories_anywhere():
             np.testing.assert_allclose(got, whole[kind], rtol=1e-9, atol=1e-9, err_msg=f"{kind} {size}")
 
 
+def test_windows_are_put_together_from_shared_parts():
+    rng = np.random.default_rng(5)
+    x = 500 + np.round(rng.normal(0, 1, (3, 90)), 2)
+    x[1, rng.random(90) < 0.2] = np.nan
+    x[2] = 21.61
+    windows = Windows(x)
+    for w in (20, 40):
+        for i in range(3):
+            frames = [x[i, end - w: end][::-1] for end in range(w, 91)]
+            apart = [frame - np.nanmean(frame) for frame in frames]
+            plain = {"square": [np.nansum(d ** 2) for d in apart], "cube": [np.nansum(d ** 3) for d in apart]}
+            if i != 1:
+                plain |= {"tilt": [np.arange(w) @ d for d in apart], "swing": [(-1.0) ** np.arange(w) @ frame for frame in frames]}
+            for name, want in plain.items():
+                np.testing.assert_allclose(windows.get(name, w)[i], want, rtol=1e-9, atol=1e-8, err_msg=f"{name} {w} {i}")
+    assert not windows.get("square", 40)[2].any()
+    assert {w for name, w in windows._made if name == "cube"} == {2, 4, 8, 16, 20, 32, 40}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
