@@ -46,7 +46,7 @@ def test_windows_are_put_together_from_shared_parts():
                 plain |= {"tilt": [np.arange(w) @ d for d in apart], "swing": [(-1.0) ** np.arange(w) @ frame for frame in frames]}
             for name, want in plain.items():
                 np.testing.assert_allclose(windows.get(name, w)[i], want, rtol=1e-9, atol=1e-8, err_msg=f"{name} {w} {i}")
-    assert not windows.get("square", 40)[2].any()
+    assert not windows.get("square", 40)[2].any() and (windows.get("mean", 50)[2] == 21.61).all()
     assert {w for name, w in windows._made if name == "cube"} == {2, 4, 8, 16, 20, 32, 40}
 
 
