@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +80,10 @@ def test_equals_a_plain_word_first_backoff(spark):
             en, de = (sum(word_value(w, lang) for w in words(text)) for lang in ("en", "de"))
             assert got[i].score == pytest.approx(1 / (1 + math.exp(-abs(en - de))), abs=1e-4), text
             assert got[i].lang_pred == ("en" if en > de else "de") or abs(en - de) < 1e-6
+
+
+def test_white_space_beyond_ascii_parts_words():
+    text = "über die　brücke â\u0085e 日本 ã "
+    _, letters, at, _, _, words = LI.distinct_words(pa.array([text, " ", None]))
+    assert {letters[a:b].tobytes().decode() for a, b in zip(at, at[1:])} == set(text.split())
+    assert words.tolist() == [0, 7, 7, 7]

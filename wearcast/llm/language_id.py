@@ -30,6 +30,25 @@ FREQUENT, COUNTED_TO = 500_000, 10_000
 #: Bytes of letters: a-z, and all beyond ASCII.
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(97, 123), *range(128, 256)]] = True
+#: White space beyond ASCII, such as the no-break space, as the number that its UTF-8 bytes make, and the first bytes of all these.
+WIDE_SPACES = np.array([int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
+SPACE_LEADS = np.zeros(256, bool)
+SPACE_LEADS[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+
+
+def letter_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of lower-case texts belong to words."""
+    inside = LETTERS[data]
+    lead = np.flatnonzero(SPACE_LEADS[data])
+    if len(lead):
+        size = np.where(data[lead] == 0xC2, 2, 3)
+        code = np.zeros(len(lead), np.int64)
+        for i in range(3):
+            code = np.where(i < size, code << 8 | data[np.minimum(lead + i, len(data) - 1)], code)
+        space = np.isin(code, WIDE_SPACES)
+        for i in range(3):
+            inside[lead[space & (i < size)] + i] = False
+    return inside
 
 
 def distinct_words(texts: pa.Array, weights: np.ndarray | None = None) -> tuple:
@@ -40,7 +59,7 @@ def distinct_words(texts: pa.Array, weights: np.ndarray | None = None) -> tuple:
     for each word of the texts its place among them with offsets per text.
     """
     data, offsets = H.text_bytes(pc.utf8_lower(texts))
-    inside = LETTERS[data]
+    inside = letter_bytes(data)
     hashes, words = H.word_hashes(data, offsets, inside)
     starts, _ = H.runs(inside, offsets)
     hashes, first, place = np.unique(hashes, return_index=True, return_inverse=True)
