@@ -154,3 +154,14 @@ def test_mode_codes_rank_keys_over_several_ranges(spark):
         for name in ("train", "test", None) if group else (None,):
             own = sorted({k for g, k in keys if not group or g == name})
             assert [got[name, k] for k in own] == list(range(len(own)))
+
+
+def test_a_line_is_split_and_read_once(spark):
+    # Made-up lines: a valid one with a missing value, a blank one and one of carriage returns only.
+    lines = spark.createDataFrame([("a/train_FD001.txt", 1, " 1 1" + " 2.5" * 23 + " NaN \r"), ("a/train_FD001.txt", 2, " \t\r"), ("a/train_FD001.txt", 3, "\r\r")],
+                                  "file_name string, line_no long, line string")
+    parsed = parse_run_lines(lines)
+    row = parsed.rows.first()
+    assert (row["unit"], row["setting1"], row["s20"], row["s21"]) == (1, 2.5, 2.5, None)
+    assert [r["line_no"] for r in parsed.rejects.collect()] == [3]
+    assert parsed.rows._jdf.queryExecution().optimizedPlan().toString().lower().count("as double") == 1
