@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+from wearcast import jobs as J
 from wearcast.operators.frames import TrailingFeatures, Windows
 from wearcast.plans.feed_features import feed_sensor_features
 
@@ -57,3 +60,23 @@ def _plan(df) -> str:
 def test_statistics_need_no_sliding_window(spark):
     rows = spark.createDataFrame([("FD001", 1, 1, 2.0)], "fleet string, unit long, cycle long, s1 double")
     assert "Window" not in _plan(feed_sensor_features(rows, ["med_20", "skew_40", "ewm_03"], ["s1"]))
+
+
+def test_a_statistic_of_the_first_columns_only_equals_theirs():
+    rng = np.random.default_rng(8)
+    x, position = np.round(rng.normal(0, 1, (4, 120)), 1), np.concatenate([np.arange(1, 51), np.arange(1, 71)])
+    x[0, rng.random(120) < 0.1] = np.nan
+    kinds = {k: KINDS[k] for k in ("med_40", "skew_20", "ewm")}
+    with np.errstate(all="ignore"):
+        every = TrailingFeatures(kinds, 4, 0.7).add(x, position)
+        some = TrailingFeatures(kinds, 4, 0.7, {"med_40": 3, "skew_20": 1}).add(x, position)
+    for kind, n in (("med_40", 3), ("skew_20", 1), ("ewm", 4)):
+        for got, want in zip(some[kind], every[kind], strict=True):
+            assert (got is None) == (want is None)
+            np.testing.assert_array_equal(got, want[:n])
+
+
+def test_wide_inputs_need_no_statistics_that_they_leave_out(spark, sf0001):
+    made = _plan(J.features_wide(spark, sf0001))
+    assert "s3_med_20" in made and "s2_skew_20" in made
+    assert not {"s4_med_20", "s3_skew_20", "s3_slope_20"} & set(re.findall(r"s\d+_[a-z]+_\d+", made))
